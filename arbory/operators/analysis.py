@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbory.constants import ROOT, ROOTED, UNDEF_STATUS, UNDEFINED
+from arbory.operators.joins import lookup_join
 
 
 def _current_children(nodes: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def late_parent_arrivals(kept: DataFrame) -> DataFrame:
     mentions = (kept.filter(F.col("parent_id") != F.lit(ROOT))
                 .groupBy("parent_id", "child_id").agg(F.min("seq").alias("first_seq")))
     declared = first_records(kept)
-    j = mentions.join(declared, F.col("parent_id") == F.col("id"), "left")
+    j = lookup_join(mentions, declared, "parent_id", "id", how="left")
     early = j.filter(F.col("declared_seq").isNull() | (F.col("first_seq") < F.col("declared_seq")))
     return (early.groupBy("parent_id")
             .agg(F.min("first_seq").alias("first_named_seq"), F.first("declared_seq").alias("declared_seq"),
@@ -158,7 +159,6 @@ def missing_parent_history(kept: DataFrame, events: DataFrame) -> DataFrame:
     """Child events naming a non-root parent that had no kept record with a
     smaller seq at that point: ``seq, parent_id, child_id, is_add``."""
     declared = first_records(kept)
-    return (events.filter(F.col("parent_id") != F.lit(ROOT))
-            .join(declared, F.col("parent_id") == F.col("id"), "left")
+    return (lookup_join(events.filter(F.col("parent_id") != F.lit(ROOT)), declared, "parent_id", "id", how="left")
             .filter(F.col("declared_seq").isNull() | (F.col("declared_seq") >= F.col("seq")))
             .select("seq", "parent_id", "child_id", "is_add"))

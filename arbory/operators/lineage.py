@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from arbory.constants import ROOT, SEED_MISSING, SEED_ROOT, SEED_SELF, UNDEFINED
 from arbory.functions.columns import lineage_depth, lineage_status
+from arbory.operators.joins import lookup_join
 from arbory.session import materialize
 
 # States of a row during resolution.
@@ -163,8 +164,11 @@ def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFra
         targets = targets.select(F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"),
                                  F.col("path").alias("t_path"), F.col("state").alias("t_state"),
                                  F.col("cycle_id").alias("t_cycle_id"))
-        left = F.broadcast(pending) if small else pending
-        step = (left.join(targets, F.col("ptr") == F.col("t_id"), "inner")
+        if small:
+            joined = F.broadcast(pending).join(targets, F.col("ptr") == F.col("t_id"), "inner")
+        else:
+            joined = lookup_join(pending, targets, "ptr", "t_id")
+        step = (joined
                 .withColumn("new_path", F.concat("t_path", "path"))
                 .withColumn("walk_repeats",
                             F.size(F.array_distinct(F.expr(_WALK))) < F.size(F.expr(_WALK)))
@@ -214,5 +218,5 @@ def extend_lineage(nodes: DataFrame, lineage: DataFrame) -> DataFrame:
     children = nodes.filter(F.col("parent_id").isNotNull()
                             & (F.col("parent_id") != F.lit(ROOT))
                             & (F.col("parent_id") != F.col("id")))
-    return (children.join(parents, children["parent_id"] == parents["p_id"], "inner")
+    return (lookup_join(children, parents, "parent_id", "p_id")
             .select("id", "parent_id", F.array_append("p_lineage", F.col("parent_id")).alias("lineage")))

@@ -62,3 +62,25 @@ def test_chain_deeper_than_a_hundred(spark):
 def test_reserved_parent_is_rejected(spark):
     rej = edge_rejects(_edges(spark, [("a", U), (R, "a"), ("", "a"), (None, "a"), ("a", "a")])).collect()
     assert sorted(r.reason for r in rej) == ["empty_child", "null_child", "reserved_child", "undef_parent"]
+
+
+def test_lookup_join_hot_keys_match_plain_join(spark):
+    from arbory.operators.joins import lookup_join
+    left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(999, None)],
+                                 "l_id int, l_key string")
+    right = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "r_key string, v int")
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, left.join(right, left["l_key"] == right["r_key"], how).collect()),
+                       key=repr)
+        split = sorted(map(tuple, lookup_join(left, right, "l_key", "r_key", how=how, hot_rows=50).collect()),
+                       key=repr)
+        assert split == plain
+
+
+def test_resolution_with_hot_parent(spark, monkeypatch):
+    from arbory.operators import joins, lineage
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(lineage, "BROADCAST_ROWS", 0)
+    pairs = [("hub", R)] + [(f"c{i}", "hub") for i in range(200)] + [(f"g{i}", f"c{i}") for i in range(50)]
+    got = {r.id: r.lineage for r in build_lineage(kept_edges(_edges(spark, pairs))).collect()}
+    assert got["g7"] == ["hub", "c7"] and got["c150"] == ["hub"] and len(got) == 251
