@@ -54,16 +54,21 @@ def current_parents(kept: DataFrame) -> DataFrame:
 
 def node_keys(kept: DataFrame) -> DataFrame:
     """``id, k`` rows whose per-id maximum gives the node table: a kept
-    record ranks above a mere mention, then by ``(seq, parent_id)``."""
+    record ranks above a mere mention, then by ``(seq, parent_id)``.
+
+    One scan yields both the child row and the parent mention of every
+    record. Copies of a record give equal keys, so the log need not be
+    de-duplicated first.
+    """
     seq_type = kept.schema["seq"].dataType
-    as_child = kept.select(
-        F.col("child_id").alias("id"),
-        F.struct(F.lit(1).alias("has_record"), F.col("seq"), F.col("parent_id")).alias("k"))
-    as_parent = kept.filter(F.col("parent_id") != F.lit(ROOT)).select(
+    as_child = F.struct(F.col("child_id").alias("id"),
+                        F.struct(F.lit(1).alias("has_record"), F.col("seq"), F.col("parent_id")).alias("k"))
+    as_parent = F.when(F.col("parent_id") != F.lit(ROOT), F.struct(
         F.col("parent_id").alias("id"),
         F.struct(F.lit(0).alias("has_record"), F.lit(None).cast(seq_type).alias("seq"),
-                 F.lit(None).cast("string").alias("parent_id")).alias("k"))
-    return as_child.unionByName(as_parent)
+                 F.lit(None).cast("string").alias("parent_id")).alias("k")))
+    return (kept.select(F.explode(F.array(as_child, as_parent)).alias("r"))
+            .filter(F.col("r").isNotNull()).select("r.id", "r.k"))
 
 
 def stored_node_keys(nodes: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arbory.operators.lineage import node_table, resolve_lineage
 from arbory.session import materialize, scratch_path
-from arbory.sources.edits import edges_up_to, kept_edges, read_edge_log
+from arbory.sources.edits import edges_up_to, kept_edges, read_edge_log, read_edge_log_raw
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -54,8 +54,13 @@ class EditLog:
 
     @cached_property
     def nodes(self) -> DataFrame:
-        """Node table ``id, parent_id, seq``, written once."""
-        return materialize(node_table(self.kept), "nodes")
+        """Node table ``id, parent_id, seq``, written once. Built from the
+        validated log without de-duplication: copies cannot change a
+        per-child maximum, so one shuffle is saved."""
+        recs = read_edge_log_raw(self.spark, table_path(self.tables_dir, "edge_edits"))
+        if self.bound is not None:
+            recs = recs.filter(F.col("seq") <= F.lit(self.bound))
+        return materialize(node_table(kept_edges(recs)), "nodes")
 
     @cached_property
     def resolved(self) -> DataFrame:

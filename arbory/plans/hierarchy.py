@@ -241,3 +241,85 @@ def confusable_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("norm_id").agg(F.sort_array(F.collect_set("id")).alias("ids"))
             .filter(F.size("ids") >= 2)
             .select("norm_id", "ids", F.size("ids").cast("bigint").alias("n_ids")))
+
+
+# Reference SQL (DuckDB dialect) over a view ``edge_edits``; each states what
+# the job of the same name returns.
+KEPT_RECORDS_SQL = """
+recs AS (SELECT DISTINCT seq, child_id, parent_id FROM edge_edits),
+kept AS (
+  SELECT seq, child_id, coalesce(parent_id, '__root__') AS parent_id FROM recs
+  WHERE child_id IS NOT NULL AND child_id <> '' AND child_id NOT IN ('__root__', '__undef__')
+    AND parent_id IS DISTINCT FROM '__undef__')"""
+
+EDGE_REJECTS_SQL = """
+WITH recs AS (SELECT DISTINCT seq, child_id, parent_id FROM edge_edits)
+SELECT seq, child_id, parent_id,
+       CASE WHEN child_id IS NULL THEN 'null_child'
+            WHEN child_id = '' THEN 'empty_child'
+            WHEN child_id IN ('__root__', '__undef__') THEN 'reserved_child'
+            WHEN parent_id = '__undef__' THEN 'undef_parent' END AS reason
+FROM recs
+WHERE child_id IS NULL OR child_id = '' OR child_id IN ('__root__', '__undef__') OR parent_id = '__undef__'
+"""
+
+PARENT_TRANSITIONS_SQL = f"""
+WITH {KEPT_RECORDS_SQL},
+prev AS (
+  SELECT seq, child_id, parent_id,
+         lag(parent_id) OVER (PARTITION BY child_id ORDER BY seq, parent_id) AS old_parent_id
+  FROM kept WHERE child_id <> parent_id)
+SELECT seq, child_id, old_parent_id, parent_id AS new_parent_id
+FROM prev WHERE old_parent_id IS DISTINCT FROM parent_id
+"""
+
+CHILD_TRANSITIONS_SQL = f"""
+WITH t AS ({PARENT_TRANSITIONS_SQL})
+SELECT seq, old_parent_id AS parent_id, child_id, false AS is_add FROM t WHERE old_parent_id IS NOT NULL
+UNION ALL
+SELECT seq, new_parent_id AS parent_id, child_id, true AS is_add FROM t
+"""
+
+CHILD_SETS_SQL = f"""
+WITH ev AS ({CHILD_TRANSITIONS_SQL}),
+last AS (
+  SELECT parent_id, child_id, is_add,
+         row_number() OVER (PARTITION BY parent_id, child_id ORDER BY seq DESC, is_add DESC) AS rn
+  FROM ev),
+sets AS (
+  SELECT parent_id, coalesce(list_sort(list(child_id) FILTER (WHERE is_add)), []) AS children
+  FROM last WHERE rn = 1 GROUP BY parent_id)
+SELECT parent_id, children, CAST(len(children) AS BIGINT) AS n_children FROM sets
+"""
+
+BUILD_LINEAGE_SQL = f"""
+WITH RECURSIVE {KEPT_RECORDS_SQL},
+cur AS (
+  SELECT child_id, parent_id FROM (
+    SELECT child_id, parent_id,
+           row_number() OVER (PARTITION BY child_id ORDER BY seq DESC, parent_id DESC) AS rn
+    FROM kept) WHERE rn = 1),
+nodes AS (SELECT child_id AS id FROM kept UNION SELECT parent_id FROM kept WHERE parent_id <> '__root__'),
+walk(id, lineage) AS (
+  SELECT n.id, CASE WHEN c.parent_id = '__root__' THEN CAST([] AS VARCHAR[]) ELSE ['__undef__'] END
+  FROM nodes n LEFT JOIN cur c ON c.child_id = n.id
+  WHERE c.child_id IS NULL OR c.parent_id IN ('__root__', c.child_id)
+  UNION ALL
+  SELECT c.child_id, list_append(w.lineage, w.id)
+  FROM walk w JOIN cur c ON c.parent_id = w.id AND c.child_id <> c.parent_id)
+SELECT n.id, w.lineage, CAST(len(w.lineage) AS INTEGER) AS depth,
+       CASE WHEN w.lineage IS NULL THEN 'cycle'
+            WHEN len(w.lineage) > 0 AND w.lineage[1] = '__undef__' THEN 'undefined'
+            ELSE 'rooted' END AS status
+FROM nodes n LEFT JOIN walk w ON w.id = n.id
+"""
+
+LINEAGE_PATHS_SQL = f"""
+WITH lin AS ({BUILD_LINEAGE_SQL})
+SELECT id, array_to_string(lineage, '/') AS path, depth, status FROM lin
+"""
+
+NODE_DEPTH_HISTOGRAM_SQL = f"""
+WITH lin AS ({BUILD_LINEAGE_SQL})
+SELECT status, depth, CAST(count(*) AS BIGINT) AS n_nodes FROM lin GROUP BY status, depth
+"""

@@ -65,3 +65,40 @@ def child_sets_from_lineage_log(spark: SparkSession, tables_dir: str) -> DataFra
 def redundant_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-publication waste per id."""
     return src.redundant_publications(_log(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) over a view ``lineage_log``; each states
+# what the job of the same name returns.
+LINEAGE_LATEST_SQL = """
+SELECT id, lineage, seq FROM (
+  SELECT id, lineage, seq, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM lineage_log)
+WHERE rn = 1
+"""
+
+COMPACT_LINEAGE_LOG_SQL = f"""
+SELECT id, lineage, seq FROM ({LINEAGE_LATEST_SQL}) WHERE lineage IS NOT NULL
+"""
+
+FORMAT_LINEAGE_SQL = f"""
+SELECT id, 'ID ' || id || ' has parents '
+           || CASE WHEN lineage IS NULL THEN 'null' ELSE '[' || array_to_string(lineage, ', ') || ']' END AS line
+FROM ({LINEAGE_LATEST_SQL})
+"""
+
+LINEAGE_HISTORY_SQL = """
+SELECT seq, 'ID ' || id || ' has parents '
+            || CASE WHEN lineage IS NULL THEN 'null' ELSE '[' || array_to_string(lineage, ', ') || ']' END AS line
+FROM lineage_log ORDER BY seq
+"""
+
+CYCLE_GUARD_SQL = f"""
+SELECT id, lineage, seq FROM ({COMPACT_LINEAGE_LOG_SQL}) WHERE list_contains(lineage, id)
+"""
+
+CHILD_SETS_FROM_LINEAGE_LOG_SQL = f"""
+WITH kids AS (
+  SELECT id, lineage[len(lineage)] AS parent_id FROM ({COMPACT_LINEAGE_LOG_SQL})
+  WHERE len(lineage) > 0 AND lineage[len(lineage)] <> '__undef__')
+SELECT parent_id, list_sort(list(DISTINCT id)) AS children, CAST(count(DISTINCT id) AS BIGINT) AS n_children
+FROM kids GROUP BY parent_id
+"""

@@ -21,16 +21,21 @@ def read_edge_log(spark: SparkSession, path: str) -> DataFrame:
     """Scan an edit log with its fixed schema, one row per distinct record.
 
     Values are returned untouched: null, empty, padded and reserved ids and
-    null times are kept. Copies share ``seq``, so de-duplicating on that key
-    keeps the aggregation narrow; its partial aggregation collapses hot
-    groups of copies before the shuffle.
+    null times are kept. Copies are identical rows, so ``distinct`` drops
+    them with a hash aggregate whose partial step collapses a hot group of
+    copies before the shuffle.
     """
-    return spark.read.schema(EDGE_EDITS).parquet(path).dropDuplicates(["seq"])
+    return spark.read.schema(EDGE_EDITS).parquet(path).distinct()
+
+
+def read_edge_log_raw(spark: SparkSession, path: str) -> DataFrame:
+    """Scan an edit log as stored, copies included."""
+    return spark.read.schema(EDGE_EDITS).parquet(path)
 
 
 def distinct_edges(raw: DataFrame) -> DataFrame:
     """Distinct (seq, child_id, parent_id) records of any edge log."""
-    return raw.select("seq", "child_id", "parent_id").dropDuplicates(["seq", "child_id", "parent_id"])
+    return raw.select("seq", "child_id", "parent_id").distinct()
 
 
 def reject_reason(child: Column, parent: Column) -> Column:
