@@ -170,3 +170,20 @@ def test_redundant_publications(spark, odd_dir, log_rows):
     got = {r.id: (r.n_records, r.n_redundant, r.n_distinct_values)
            for r in published.redundant_publications(spark, odd_dir).collect()}
     assert got == {k: (v["n"], v["red"], len(v["vals"])) for k, v in stats.items()}
+
+
+def test_key_value_changelog_round_trip(spark, scratch):
+    import json
+
+    from arbory.sources.changelogs import as_key_value, read_child_transitions, write_changelog
+    rows = [("a", ["r", "s"], "rooted"), ("b", None, None)]
+    df = spark.createDataFrame(rows, "id string, lineage array<string>, status string")
+    kv = {r.key.decode(): (None if r.value is None else json.loads(r.value.decode()))
+          for r in as_key_value(df, "id", ["lineage", "status"]).collect()}
+    assert kv == {"a": {"lineage": ["r", "s"], "status": "rooted"}, "b": None}
+    ev = spark.createDataFrame([(1, "p", "c", True), (2, "p", "c", False), (2, "q", "c", True)],
+                               "seq bigint, parent_id string, child_id string, is_add boolean")
+    write_changelog(ev, scratch, 1)
+    write_changelog(ev.limit(1), scratch, 2)
+    write_changelog(ev.limit(1), scratch, 2)
+    assert read_child_transitions(spark, scratch).count() == 4
