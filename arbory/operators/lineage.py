@@ -13,11 +13,14 @@ and the path segment up to it. Each round joins the pointer to its target's
 state and concatenates the target's segment, so the jump distance doubles and
 a chain of depth ``d`` resolves in about ``log2(d)`` rounds. A repeated id in
 the walk means the chain has reached a cycle; the walk then names the cycle's
-members. Every round is written to the checkpoint folder so the plan never grows.
+members. Every round is written to the checkpoint folder so the plan never
+grows, and resolved rows go to a table bucketed by id, so each round
+shuffles only the unresolved frontier.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +28,8 @@ from pyspark.sql import functions as F
 
 from arbory.constants import ROOT, SEED_MISSING, SEED_ROOT, SEED_SELF, UNDEFINED
 from arbory.functions.columns import lineage_depth, lineage_status
-from arbory.operators.joins import lookup_join
-from arbory.session import materialize
+from arbory.operators.joins import hot_keys, lookup_join
+from arbory.session import materialize, scratch_path
 
 # States of a row during resolution.
 _DONE = "done"
@@ -129,6 +132,45 @@ _FIRST_AT = f"array_position({_WALK}, element_at({_WALK}, {_REPEAT_AT}))"
 _CYCLE_MEMBERS = f"slice({_WALK}, {_FIRST_AT}, {_REPEAT_AT} - {_FIRST_AT})"
 
 
+def _target_cols(df: DataFrame, settled: bool) -> DataFrame:
+    """A state table renamed for the lookup side of a round."""
+    none_s = F.lit(None).cast("string")
+    return df.select(F.col("id").alias("t_id"),
+                     (none_s if settled else F.col("ptr")).alias("t_ptr"),
+                     F.col("path").alias("t_path"),
+                     (F.col("state") if settled else none_s).alias("t_state"),
+                     (F.col("cycle_id") if settled else none_s).alias("t_cycle_id"))
+
+
+_SETTLED_SCHEMA = "id string, path array<string>, state string, cycle_id string, on_cycle boolean"
+
+
+class _SettledTable:
+    """Resolved rows, appended round by round to a Parquet table bucketed
+    by id under the checkpoint folder. Joining a round's frontier to it
+    shuffles only the frontier; the settled rows stay where they are."""
+
+    def __init__(self, spark, buckets: int):
+        self.spark = spark
+        self.buckets = buckets
+        self.path = scratch_path(spark, "lineage-settled")
+        self.name = "arbory_settled_" + uuid.uuid4().hex
+
+    def append(self, df: DataFrame) -> None:
+        (df.write.mode("append").format("parquet").bucketBy(self.buckets, "id")
+         .option("path", self.path).saveAsTable(self.name))
+
+    def read(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def result(self) -> DataFrame:
+        """The settled rows as a plain table; the catalog entry is
+        dropped (the files stay, the table was created external)."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        return self.spark.read.schema(_SETTLED_SCHEMA).parquet(self.path)
+
+
 def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Resolve every node of a node table (``id, parent_id``) to its lineage.
 
@@ -140,39 +182,35 @@ def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFra
     and ``on_cycle`` are set for 'cycle' nodes only: the smallest id of the
     cycle the node's chain reaches, and whether the node lies on it.
     """
+    spark = nodes.sparkSession
     nodes = nodes.select("id", "parent_id")
     kind = seed_kind(F.col("id"), F.col("parent_id"))
-    seeds = (nodes.filter(kind.isNotNull())
-             .select("id", F.lit(None).cast("string").alias("ptr"),
-                     seed_lineage(kind).alias("path"), F.lit(_DONE).alias("state"),
-                     F.lit(None).cast("string").alias("cycle_id"),
-                     F.lit(None).cast("boolean").alias("on_cycle")))
-    pending = (nodes.filter(kind.isNull())
-               .select("id", F.col("parent_id").alias("ptr"), F.array("parent_id").alias("path")))
-    pending = materialize(pending, "lineage-round")
-    finished = [seeds]
-    settled = [] if known is None else [known.select(
-        "id", F.lit(None).cast("string").alias("ptr"), F.col("lineage").alias("path"),
-        F.lit(_DONE).alias("state"), F.lit(None).cast("string").alias("cycle_id"),
-        F.lit(None).cast("boolean").alias("on_cycle"))]
+    settled = _SettledTable(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settled.append(nodes.filter(kind.isNotNull())
+                   .select("id", seed_lineage(kind).alias("path"), F.lit(_DONE).alias("state"),
+                           F.lit(None).cast("string").alias("cycle_id"),
+                           F.lit(None).cast("boolean").alias("on_cycle")))
+    pending = materialize(nodes.filter(kind.isNull())
+                          .select("id", F.col("parent_id").alias("ptr"), F.array("parent_id").alias("path")),
+                          "lineage-round")
+    lookups = [] if known is None else [
+        known.select("id", F.col("lineage").alias("path"), F.lit(_DONE).alias("state"),
+                     F.lit(None).cast("string").alias("cycle_id"))]
     for _ in range(MAX_ROUNDS):
         size = pending.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("path")).alias("e")).first()
         if size["n"] == 0:
             break
-        # A small frontier is broadcast so the settled side is only scanned;
+        # A small frontier is broadcast so the other sides are only scanned;
         # the check bounds both rows and path elements.
         small = size["n"] <= BROADCAST_ROWS and (size["e"] or 0) <= BROADCAST_ELEMENTS
-        targets = reduce(DataFrame.unionByName, settled + finished + [
-            pending.select("id", "ptr", "path", F.lit(None).cast("string").alias("state"),
-                           F.lit(None).cast("string").alias("cycle_id"),
-                           F.lit(None).cast("boolean").alias("on_cycle"))])
-        targets = targets.select(F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"),
-                                 F.col("path").alias("t_path"), F.col("state").alias("t_state"),
-                                 F.col("cycle_id").alias("t_cycle_id"))
+        sides = [_target_cols(settled.read(), True), _target_cols(pending, False)]
+        sides += [_target_cols(k, True) for k in lookups]
         if small:
-            joined = F.broadcast(pending).join(targets, F.col("ptr") == F.col("t_id"), "inner")
+            parts = [F.broadcast(pending).join(t, F.col("ptr") == F.col("t_id"), "inner") for t in sides]
         else:
-            joined = lookup_join(pending, targets, "ptr", "t_id")
+            hot = hot_keys(pending, "ptr")
+            parts = [lookup_join(pending, t, "ptr", "t_id", hot=hot) for t in sides]
+        joined = reduce(DataFrame.unionByName, parts)
         step = (joined
                 .withColumn("new_path", F.concat("t_path", "path"))
                 .withColumn("walk_repeats",
@@ -194,11 +232,11 @@ def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFra
                     .when(F.col("t_state").isNull() & F.col("walk_repeats"),
                           F.expr(f"{_FIRST_AT} = 1")).alias("on_cycle")))
         step = materialize(step, "lineage-round")
-        finished.append(step.filter(F.col("state").isNotNull()))
+        settled.append(step.filter(F.col("state").isNotNull()).select("id", "path", "state", "cycle_id", "on_cycle"))
         pending = step.filter(F.col("state").isNull()).select("id", "ptr", "path")
     else:
         raise RuntimeError("lineage resolution did not converge")
-    result = reduce(DataFrame.unionByName, finished)
+    result = settled.result()
     lineage = F.when(F.col("state") == F.lit(_DONE), F.col("path"))
     return result.select(
         "id", lineage.alias("lineage"), lineage_depth(lineage).alias("depth"),
