@@ -14,8 +14,9 @@ state and concatenates the target's segment, so the jump distance doubles and
 a chain of depth ``d`` resolves in about ``log2(d)`` rounds. A repeated id in
 the walk means the chain has reached a cycle; the walk then names the cycle's
 members. Every round is written to the checkpoint folder so the plan never
-grows, and resolved rows go to a table bucketed by id, so each round
-shuffles only the unresolved frontier.
+grows: the state is one table bucketed by id, resolved rows in one
+partition and each round's frontier in its own, so a round shuffles only
+the unresolved frontier.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from arbory.constants import ROOT, SEED_MISSING, SEED_ROOT, SEED_SELF, UNDEFINED
 from arbory.functions.columns import lineage_depth, lineage_status
 from arbory.operators.joins import hot_keys, lookup_join
-from arbory.session import materialize, scratch_path
+from arbory.session import scratch_path
 
 # States of a row during resolution.
 _DONE = "done"
@@ -142,33 +143,41 @@ def _target_cols(df: DataFrame, settled: bool) -> DataFrame:
                      (F.col("cycle_id") if settled else none_s).alias("t_cycle_id"))
 
 
-_SETTLED_SCHEMA = "id string, path array<string>, state string, cycle_id string, on_cycle boolean"
+_STATE_SCHEMA = ("id string, ptr string, path array<string>, state string, cycle_id string, "
+                 "on_cycle boolean, part string")
+# Partition of the state table holding resolved rows; frontier rows of round
+# r live in partition "p<r>".
+_SETTLED = "s"
 
 
-class _SettledTable:
-    """Resolved rows, appended round by round to a Parquet table bucketed
-    by id under the checkpoint folder. Joining a round's frontier to it
-    shuffles only the frontier; the settled rows stay where they are."""
+class _StateTable:
+    """The rows of one resolution, written once per round to a Parquet table
+    bucketed by id under the checkpoint folder and partitioned by ``part``:
+    resolved rows in one partition, each round's frontier in its own.
+    Joining a frontier to either shuffles only the frontier; the stored rows
+    stay where they are."""
 
     def __init__(self, spark, buckets: int):
         self.spark = spark
         self.buckets = buckets
-        self.path = scratch_path(spark, "lineage-settled")
-        self.name = "arbory_settled_" + uuid.uuid4().hex
+        self.path = scratch_path(spark, "lineage-state")
+        self.name = "arbory_lineage_state_" + uuid.uuid4().hex
 
     def append(self, df: DataFrame) -> None:
-        (df.write.mode("append").format("parquet").bucketBy(self.buckets, "id")
+        (df.select(*[c.split(" ")[0] for c in _STATE_SCHEMA.split(", ")])
+         .write.mode("append").format("parquet").partitionBy("part").bucketBy(self.buckets, "id")
          .option("path", self.path).saveAsTable(self.name))
 
-    def read(self) -> DataFrame:
+    def part(self, name: str) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).filter(F.col("part") == F.lit(name))
 
     def result(self) -> DataFrame:
-        """The settled rows as a plain table; the catalog entry is
-        dropped (the files stay, the table was created external)."""
+        """The resolved rows as a plain table; the catalog entry is dropped
+        (the files stay: the table was created external)."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        return self.spark.read.schema(_SETTLED_SCHEMA).parquet(self.path)
+        return (self.spark.read.schema(_STATE_SCHEMA).parquet(self.path)
+                .filter(F.col("part") == F.lit(_SETTLED)))
 
 
 def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -185,25 +194,25 @@ def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFra
     spark = nodes.sparkSession
     nodes = nodes.select("id", "parent_id")
     kind = seed_kind(F.col("id"), F.col("parent_id"))
-    settled = _SettledTable(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    settled.append(nodes.filter(kind.isNotNull())
-                   .select("id", seed_lineage(kind).alias("path"), F.lit(_DONE).alias("state"),
-                           F.lit(None).cast("string").alias("cycle_id"),
-                           F.lit(None).cast("boolean").alias("on_cycle")))
-    pending = materialize(nodes.filter(kind.isNull())
-                          .select("id", F.col("parent_id").alias("ptr"), F.array("parent_id").alias("path")),
-                          "lineage-round")
+    none_s, none_b = F.lit(None).cast("string"), F.lit(None).cast("boolean")
+    state = _StateTable(spark, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    state.append(nodes.select(
+        "id", F.when(kind.isNull(), F.col("parent_id")).alias("ptr"),
+        F.coalesce(seed_lineage(kind), F.array("parent_id")).alias("path"),
+        F.when(kind.isNotNull(), F.lit(_DONE)).alias("state"), none_s.alias("cycle_id"),
+        none_b.alias("on_cycle"),
+        F.when(kind.isNotNull(), F.lit(_SETTLED)).otherwise(F.lit("p0")).alias("part")))
     lookups = [] if known is None else [
-        known.select("id", F.col("lineage").alias("path"), F.lit(_DONE).alias("state"),
-                     F.lit(None).cast("string").alias("cycle_id"))]
-    for _ in range(MAX_ROUNDS):
+        known.select("id", F.col("lineage").alias("path"), F.lit(_DONE).alias("state"), none_s.alias("cycle_id"))]
+    for r in range(MAX_ROUNDS):
+        pending = state.part(f"p{r}").select("id", "ptr", "path")
         size = pending.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("path")).alias("e")).first()
         if size["n"] == 0:
             break
         # A small frontier is broadcast so the other sides are only scanned;
         # the check bounds both rows and path elements.
         small = size["n"] <= BROADCAST_ROWS and (size["e"] or 0) <= BROADCAST_ELEMENTS
-        sides = [_target_cols(settled.read(), True), _target_cols(pending, False)]
+        sides = [_target_cols(state.part(_SETTLED), True), _target_cols(pending, False)]
         sides += [_target_cols(k, True) for k in lookups]
         if small:
             parts = [F.broadcast(pending).join(t, F.col("ptr") == F.col("t_id"), "inner") for t in sides]
@@ -231,12 +240,11 @@ def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFra
                     F.when(F.col("t_state") == F.lit(_CYCLE), F.lit(False))
                     .when(F.col("t_state").isNull() & F.col("walk_repeats"),
                           F.expr(f"{_FIRST_AT} = 1")).alias("on_cycle")))
-        step = materialize(step, "lineage-round")
-        settled.append(step.filter(F.col("state").isNotNull()).select("id", "path", "state", "cycle_id", "on_cycle"))
-        pending = step.filter(F.col("state").isNull()).select("id", "ptr", "path")
+        state.append(step.withColumn(
+            "part", F.when(F.col("state").isNull(), F.lit(f"p{r + 1}")).otherwise(F.lit(_SETTLED))))
     else:
         raise RuntimeError("lineage resolution did not converge")
-    result = settled.result()
+    result = state.result()
     lineage = F.when(F.col("state") == F.lit(_DONE), F.col("path"))
     return result.select(
         "id", lineage.alias("lineage"), lineage_depth(lineage).alias("depth"),
