@@ -164,7 +164,10 @@ class _StateTable:
         self.name = "arbory_lineage_state_" + uuid.uuid4().hex
 
     def append(self, df: DataFrame) -> None:
+        # Hash-partitioning by id into the bucket count first makes every
+        # task write exactly one bucket, one file per partition and round.
         (df.select(*[c.split(" ")[0] for c in _STATE_SCHEMA.split(", ")])
+         .repartition(self.buckets, "id")
          .write.mode("append").format("parquet").partitionBy("part").bucketBy(self.buckets, "id")
          .option("path", self.path).saveAsTable(self.name))
 
