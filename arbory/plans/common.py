@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arbory.operators.lineage import node_table, resolve_lineage
 from arbory.session import materialize, scratch_path
-from arbory.sources.edits import edges_up_to, kept_edges, read_edge_log, read_edge_log_raw
+from arbory.sources.edits import kept_edges, read_edge_log, read_edge_log_raw
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -50,7 +50,7 @@ class EditLog:
     @cached_property
     def kept(self) -> DataFrame:
         """Kept records: ``seq, child_id, parent_id`` (null parent = root)."""
-        return edges_up_to(kept_edges(self.records), None)
+        return kept_edges(self.records)
 
     @cached_property
     def nodes(self) -> DataFrame:
