@@ -84,3 +84,24 @@ def test_resolution_with_hot_parent(spark, monkeypatch):
     pairs = [("hub", R)] + [(f"c{i}", "hub") for i in range(200)] + [(f"g{i}", f"c{i}") for i in range(50)]
     got = {r.id: r.lineage for r in build_lineage(kept_edges(_edges(spark, pairs))).collect()}
     assert got["g7"] == ["hub", "c7"] and got["c150"] == ["hub"] and len(got) == 251
+
+
+def test_resolution_leaves_no_catalog_tables(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    build_lineage(kept_edges(_edges(spark, [("a", R), ("b", "a")]))).collect()
+    assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_quantile_bounds_match_interpolated_quantiles(spark):
+    import math
+
+    from arbory.operators.bounds import quantile_bounds
+    values = [5, 1, 9, 9, 3, 7, 2, 8, 4, 6, 10, 11, 13]
+    df = spark.createDataFrame([(v,) for v in values], "seq bigint")
+    qs = [i / 10 for i in range(1, 10)]
+    got = quantile_bounds(df, "seq", qs)
+    xs = sorted(values)
+    for q, b in zip(qs, got):
+        pos = (len(xs) - 1) * q
+        cont = xs[math.floor(pos)] + (xs[math.ceil(pos)] - xs[math.floor(pos)]) * (pos - math.floor(pos))
+        assert [v for v in xs if v <= b] == [v for v in xs if v <= cont]
