@@ -1,8 +1,8 @@
 """Session settings and the shared working folder.
 
-Iterative jobs cut their plan lineage with ``DataFrame.checkpoint()`` and
-write intermediate tables under the folder the cluster names in
-``spark.checkpoint.dir``; it must be a shared file system on a cluster.
+Iterative jobs cut their plan lineage by writing intermediate tables under the
+folder the cluster names in ``spark.checkpoint.dir``; it must be a shared file
+system on a cluster.
 """
 
 from __future__ import annotations
@@ -35,22 +35,14 @@ def builder(master: str | None = None, app_name: str = "arbory") -> SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables.
 
-    Raises when the setting is absent: writing intermediate state to a
-    machine-local folder would lose it when an executor is lost.
+    It is the one named by ``spark.checkpoint.dir``. Where that is unset, as on
+    a single machine, it is a folder beside the session's tables, under
+    ``spark.sql.warehouse.dir``.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if root is None:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            sc.setCheckpointDir(conf)
-            root = sc.getCheckpointDir()
-    if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; arbory needs a shared folder for "
-            "checkpoints and intermediate tables")
+    root = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work")
     return root.rstrip("/")
 
 
