@@ -37,6 +37,8 @@ SEEN = np.where(np.arange(16)[None] <= np.arange(16)[:, None], np.arange(16), (1
 #: Events: 0 and 1 follow the predictions of order 2 and 1; from 2 on, the bits that follow and the first id of the class.
 FOLLOWS = np.array([0, 0, 3, *range(3, 16)], I)
 FIRST = np.array([0, 0, 0, *(1 << np.arange(3, 16))], I)
+#: The size class of each id that is modelled.
+CLASS = (np.searchsorted(FIRST[3:], np.arange(1 << MODELLED_BITS), side="right") + 2).astype(np.uint8)
 
 
 class Predictor:
@@ -95,13 +97,9 @@ def encode_blocks(blocks: list[np.ndarray], raw_bits: int = 0) -> list[bytes]:
     """Coded form of each block of ids below ``2 ** (16 + raw_bits)``."""
     lengths = np.array([len(b) for b in blocks])
     order, running = _side_by_side(lengths)
-    whole = np.zeros((lengths.max(), len(blocks)), np.int64)
+    whole = np.zeros((lengths.max(), len(blocks)), np.uint32)
     for column, k in enumerate(order):
         whole[:lengths[k], column] = blocks[k]
-    ids = (whole >> raw_bits).astype(I)
-    classes = np.searchsorted(FIRST[3:], ids, side="right") + 2
-    rest = (ids - FIRST[classes]).astype(U)
-    tail = whole.astype(U) & U((1 << raw_bits) - 1)
     model = Predictor(len(blocks))
     low, width = np.zeros(len(blocks), U), np.full(len(blocks), U(2 ** 64 - 1))
     out = np.zeros((len(blocks), 3 * lengths.max() + 8), np.uint16)
@@ -114,10 +112,10 @@ def encode_blocks(blocks: list[np.ndarray], raw_bits: int = 0) -> list[bytes]:
             lo[due] <<= WORD
 
     for t, n in enumerate(running):
-        now, lo, wi = ids[t, :n], low[:n], width[:n]
+        now, lo, wi = (whole[t, :n] >> np.uint32(raw_bits)).astype(I), low[:n], width[:n]
         says, sums = model.predict(n)
         right = (says == now) & (model.trust > 0)
-        event = np.where(right[0], 0, np.where(right[1], 1, classes[t, :n]))
+        event = np.where(right[0], 0, np.where(right[1], 1, CLASS.take(now)))
         cell = (columns[:n] << 4) + event
         flat = sums.reshape(-1)
         start = flat.take(cell)
@@ -128,11 +126,11 @@ def encode_blocks(blocks: list[np.ndarray], raw_bits: int = 0) -> list[bytes]:
         wi *= (end - start).astype(U)
         follows = FOLLOWS.take(event)
         wi >>= follows.astype(U)
-        lo += wi * rest[t, :n] * (event > 1)
+        lo += wi * (now - FIRST.take(event)).astype(U) * (event > 1)
         write(lo, wi)
         if raw_bits:
             wi >>= U(raw_bits)
-            lo += wi * tail[t, :n]
+            lo += wi * (whole[t, :n] & np.uint32((1 << raw_bits) - 1))
             write(lo, wi)
         model.update(now, event)
     for _ in range(4):
@@ -152,7 +150,7 @@ def decode_blocks(coded: list[bytes], lengths: list[int], raw_bits: int = 0) ->
     words = np.zeros((len(coded), max(map(len, coded)) // 2 + 8), np.uint16)
     for column, k in enumerate(order):
         words[column, :len(coded[k]) // 2] = np.frombuffer(coded[k], "<u2")
-    whole = np.zeros((sizes.max(), len(coded)), np.int64)
+    whole = np.zeros((sizes.max(), len(coded)), np.uint32)
     model = Predictor(len(coded))
     low, width = np.zeros(len(coded), U), np.full(len(coded), U(2 ** 64 - 1))
     code, read = np.zeros(len(coded), U), np.full(len(coded), 4)
@@ -194,7 +192,7 @@ def decode_blocks(coded: list[bytes], lengths: list[int], raw_bits: int = 0) ->
             advance(lo, wi, co)
             whole[t, :n] = now.astype(np.int64) << raw_bits | tail.astype(np.int64)
         model.update(now, event)
-    blocks = [np.empty(0, np.int64)] * len(coded)
+    blocks = [np.empty(0, np.uint32)] * len(coded)
     for column, k in enumerate(order):
         blocks[k] = whole[:sizes[k], column].copy()
     return blocks
@@ -219,7 +217,7 @@ def unpack(packed: bytes) -> np.ndarray:
     n, raw_bits = (int(v) for v in np.frombuffer(packed, "<u8", 2))
     lengths = [min(BLOCK_IDS, n - i) for i in range(0, n, BLOCK_IDS)]
     if not lengths:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.uint32)
     index = np.frombuffer(packed, "<u4", 2 * len(lengths), 16).reshape(-1, 2)
     ends = np.cumsum(index[:, 0], dtype=np.int64) + 16 + index.nbytes
     blocks = decode_blocks([packed[e - s:e] for e, s in zip(ends.tolist(), index[:, 0].tolist())], lengths, raw_bits)

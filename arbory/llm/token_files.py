@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from arbory.llm.id_coder import pack, unpack
 FILE_COLUMNS = "shard int, first long, doc_ids array<long>, sizes array<long>, ids binary"
 #: A run ends with the document that brings it to this many ids.
 RUN_IDS = 1 << 22
+#: Characters that are split into words at once.
+CHARS_AT_ONCE = 1 << 21
 #: Words whose ids each worker remembers.
 REMEMBERED_WORDS = 400_000
 
@@ -48,25 +51,61 @@ class WordEncoder:
         self.by_word = "ByteLevel" in str(self.tokenizer.pre_tokenizer) and self.tokenizer.normalizer is None
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit numbers."""
-        if not self.by_word or UNEVEN.search(text) or any(t in text for t in self.added):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        words = [" " + w for w in words]
-        words.insert(0, first)
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            new = list({w for w in words if w not in self.known})
+        tab = self._encode("\t")
+        self.by_word &= len(tab) == 1
+        self.tab = tab[0] if self.by_word else None
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encodes new words in one go, with tabs between them: a tab is always a token of its own
+        unless a line feed comes before it."""
+        alone = [w for w in words if w.endswith("\n") or not w]
+        together = list(words.difference(alone))
+        ids = self._encode("\t".join(together))
+        ends = 4 * np.append(np.flatnonzero(ids == self.tab), len(ids))
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(together, ends.tolist(), strict=bool(together)):
+            self.known[word] = raw[start:end]
+            start = end + 4
+        self.known.update((w, self._encode(w).tobytes()) for w in alone)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
+        split: list[list[str] | None] = []
+        for text in texts:
+            if not self.by_word or UNEVEN.search(text) or any(t in text for t in self.added):
+                split.append(None)
+            else:
+                first, *words = text.split(" ")
+                split.append([first, *[" " + w for w in words]])
+        words = set().union(*filter(None, split))
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, list(set(words))
-        self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+            self.known, new = {}, words
+        self._learn(new)
+        return [self._encode(t).tobytes() if w is None else b"".join(map(self.known.__getitem__, w)) for t, w in zip(texts, split)]
+
+
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One for each worker, so that tasks after the first know its words."""
+    return WordEncoder(path)
+
+
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int | None], list[str]]]:
+    """Ids and texts of a few documents at a time; a null text is an empty one."""
+    for b in batches:
+        sizes = b["text"].str.len().fillna(0).cumsum() // CHARS_AT_ONCE
+        for _, some in b.groupby(sizes.to_numpy()):
+            yield [None if pd.isna(i) else int(i) for i in some["doc_id"].tolist()], [t or "" for t in some["text"]]
+
+
+def _run_of_documents(shard: int, first: int, doc_ids: list[int | None], coded: list[bytes]) -> pd.DataFrame:
+    """One row of a token file."""
+    return pd.DataFrame({"shard": [shard], "first": [first], "doc_ids": [doc_ids], "sizes": [[len(c) // 4 for c in coded]],
+                         "ids": [pack(np.frombuffer(b"".join(coded), "<u4"))]})
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> None:
@@ -79,23 +118,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, shard, first = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, shard, first = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         doc_ids, coded, held = [], [], 0
-
-        def finished() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(coded), "<u4")
-            return pd.DataFrame({"shard": [shard], "first": [first], "doc_ids": [doc_ids], "sizes": [[len(c) // 4 for c in coded]], "ids": [pack(ids)]})
-
-        for b in batches:
-            for doc_id, text in zip(b["doc_id"].astype(object), b["text"]):
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                coded.append((encoder.encode(text) if text else b"") + end)
-                held += len(coded[-1]) // 4
-                if held >= RUN_IDS:
-                    yield finished()
-                    first, doc_ids, coded, held = first + held, [], [], 0
+        for some_ids, texts in _portions(batches):
+            doc_ids += some_ids
+            new = [ids + end for ids in encoder.encode(texts)]
+            coded += new
+            held += sum(map(len, new)) // 4
+            if held >= RUN_IDS:
+                yield _run_of_documents(shard, first, doc_ids, coded)
+                first, doc_ids, coded, held = first + held, [], [], 0
         if doc_ids:
-            yield finished()
+            yield _run_of_documents(shard, first, doc_ids, coded)
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInPandas(run, FILE_COLUMNS).write.parquet(path)
