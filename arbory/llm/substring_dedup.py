@@ -89,7 +89,8 @@ def repeated_passages(docs: DataFrame, average: int = 32, most: int = 1024, leas
     found = chunks(docs, average, most)
     repeated = (found.filter("not again").groupBy("digest")
                 .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("digest", "first"))
-    places = found.drop("again").join(repeated, "digest").select("doc_id", "start", "stop", (F.col("doc_id") == F.col("first")).alias("stays"))
+    # What repeats grows with the corpus, so it is never broadcast, here or below.
+    places = found.drop("again").join(repeated.hint("merge"), "digest").select("doc_id", "start", "stop", (F.col("doc_id") == F.col("first")).alias("stays"))
     by_doc = Window.partitionBy("doc_id").orderBy("start", "stop")
     breaks = F.coalesce((F.lag("stop").over(by_doc) != F.col("start")) | (F.lag("stays").over(by_doc) != F.col("stays")), F.lit(True))
     return (places.withColumn("breaks", breaks.cast("int")).withColumn("run", F.sum("breaks").over(by_doc))
@@ -111,6 +112,6 @@ def remove_repeated_passages(docs: DataFrame, **settings: int) -> DataFrame:
     ends = F.concat("cut", F.array(F.struct(F.octet_length("text").alias("start"), F.octet_length("text").alias("stop"), F.lit(False).alias("stays"))))
     raw = F.col("text").cast("binary")
     keep = F.transform(F.transform(ends, piece), lambda s: F.substring(raw, s["start"] + 1, s["stop"] - s["start"]).cast("string"))
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(per_doc, "doc_id").withColumn("cut", cut)
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(per_doc.hint("merge"), "doc_id").withColumn("cut", cut)
             .select("doc_id", F.array_join(keep, "").alias("text"),
                     F.aggregate("cut", F.lit(0), lambda n, s: n + s["stop"] - s["start"]).alias("removed_bytes"), "passages"))

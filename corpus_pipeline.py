@@ -16,6 +16,8 @@ from arbory.llm import decontamination, language_id, mixing, simhash, token_file
 from arbory.plans.common import table_path
 from arbory.session import materialize, scratch_path
 
+# The stages join documents to lists of ids that grow with them, so both sides are always shuffled.
+
 #: Texts of known languages score 0.38 or more; a lower score means none of them fits.
 LEAST_LANGUAGE_SCORE = 0.2
 
@@ -24,26 +26,26 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Keeps documents in one of the labelled languages; those without a letter or like none of them go."""
     found = language_id.predict_language(docs, language_id.train_profiles(docs))
     known = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(known.select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
     groups = simhash.simhash_groups(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(groups.filter("doc_id = component_id").select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that contain a test item."""
     found = decontamination.contaminated(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(materialize(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(materialize(found.select("doc_id").distinct(), "leaks").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     taken = mixing.mix_sources(materialize(mixing.measured(docs), "sizes")).filter("taken > 0")
     times = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return (docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
+    return (docs.join(times.hint("merge"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
             .select(docs.columns))
 
 
