@@ -47,8 +47,9 @@ def remove_repeated_lines(docs: DataFrame, average_lines: int = 4) -> DataFrame:
     spans = repeated.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n", "hash", "stays")).alias("spans"))
     spans = materialize(spans, "line-spans").withColumnsRenamed({"doc_id": "d", "version": "v"})
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    # What repeats grows with the corpus, so it is never broadcast: both sides are shuffled at any size.
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v"))
-    chunks = (texts.join(spans, same).select("doc_id", "version", F.split("text", "\n", -1).alias("lines"), F.explode("spans").alias("s"))
+    chunks = (texts.join(spans.hint("merge"), same).select("doc_id", "version", F.split("text", "\n", -1).alias("lines"), F.explode("spans").alias("s"))
               .select("doc_id", "version", "s.*", F.array_join(F.slice("lines", F.col("s.start"), F.col("s.n")), "\n").alias("bytes")))
     chunks = materialize(chunks, "line-chunks")
     kept = chunks.filter("stays").select("hash", "bytes").distinct()
@@ -58,6 +59,6 @@ def remove_repeated_lines(docs: DataFrame, average_lines: int = 4) -> DataFrame:
     lines = F.split("text", "\n", -1)
     inside = lambda i: F.exists("drop", lambda r: (i + 1 >= r["start"]) & (i + 1 < r["start"] + r["n"]))
     rest = F.array_join(F.filter(lines, lambda _, i: ~inside(i)), "\n")
-    return (texts.join(materialize(drop, "line-drops"), same, "left")
+    return (texts.join(materialize(drop, "line-drops").hint("merge"), same, "left")
             .select("doc_id", F.when(F.col("drop").isNull(), F.col("text")).otherwise(rest).alias("text"),
                     F.coalesce(F.aggregate("drop", F.lit(0), lambda n, r: n + r["n"]), F.lit(0)).alias("lines_removed")))
