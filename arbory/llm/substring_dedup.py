@@ -44,7 +44,10 @@ def chunk_ends(text: bytes, average: int, most: int) -> np.ndarray:
 
 
 def chunks(docs: DataFrame, average: int, most: int) -> DataFrame:
-    """``doc_id, start, stop, digest, again``: byte spans of all chunks; ``again`` marks a repeat inside the document."""
+    """``doc_id, span, high, low, again``: all chunks, as ``start << 32 | stop`` in bytes and two halves of the digest.
+
+    ``again`` marks a repeat inside the document. Plain numbers keep the many rows short.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest = xxhash.xxh3_128_digest
         for b in batches:
@@ -52,15 +55,14 @@ def chunks(docs: DataFrame, average: int, most: int) -> DataFrame:
             for doc_id, text in zip(b["doc_id"], b["text"]):
                 if not text:
                     continue
-                stops = chunk_ends(text, average, most)
-                ends = stops.tolist()
-                found = [digest(text[i:j]) for i, j in zip([0, *ends], ends)]
-                _, first = np.unique(np.array(found, "V16").view("<u8").reshape(-1, 2)[:, 0], return_index=True)
+                ends = chunk_ends(text, average, most)
+                starts = np.concatenate(([0], ends[:-1]))
+                found = np.frombuffer(b"".join([digest(text[i:j]) for i, j in zip(starts.tolist(), ends.tolist())]), "<i8").reshape(-1, 2)
                 repeat = np.ones(len(ends), bool)
-                repeat[first] = False
+                repeat[np.unique(found[:, 0], return_index=True)[1]] = False
                 ids.append(np.full(len(ends), doc_id))
-                spans.append(stops)
-                digests += found
+                spans.append(starts << 32 | ends)
+                digests.append(found)
                 again.append(repeat)
                 held += len(ends)
                 if held > 200_000:
@@ -70,13 +72,13 @@ def chunks(docs: DataFrame, average: int, most: int) -> DataFrame:
                 yield _frame(ids, spans, digests, again)
 
     return docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInPandas(
-        run, "doc_id long, start int, stop int, digest binary, again boolean")
+        run, "doc_id long, span long, high long, low long, again boolean")
 
 
 def _frame(ids: list, spans: list, digests: list, again: list) -> pd.DataFrame:
-    stops = np.concatenate(spans)
-    starts = np.concatenate([np.concatenate(([0], s[:-1])) for s in spans])
-    return pd.DataFrame({"doc_id": np.concatenate(ids), "start": starts, "stop": stops, "digest": digests, "again": np.concatenate(again)})
+    both = np.concatenate(digests)
+    return pd.DataFrame({"doc_id": np.concatenate(ids), "span": np.concatenate(spans), "high": both[:, 1], "low": both[:, 0],
+                         "again": np.concatenate(again)})
 
 
 def repeated_passages(docs: DataFrame, average: int = 32, most: int = 1024, least_bytes: int = 64) -> DataFrame:
@@ -87,10 +89,11 @@ def repeated_passages(docs: DataFrame, average: int = 32, most: int = 1024, leas
     document. Other columns are ignored.
     """
     found = chunks(docs, average, most)
-    repeated = (found.filter("not again").groupBy("digest")
-                .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("digest", "first"))
+    repeated = (found.filter("not again").groupBy("high", "low")
+                .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last"))
     # What repeats grows with the corpus, so it is never broadcast, here or below.
-    places = found.drop("again").join(repeated.hint("merge"), "digest").select("doc_id", "start", "stop", (F.col("doc_id") == F.col("first")).alias("stays"))
+    places = found.drop("again").join(repeated.hint("merge"), ["high", "low"]).select(
+        "doc_id", F.shiftright("span", 32).cast("int").alias("start"), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("stop"), (F.col("doc_id") == F.col("first")).alias("stays"))
     by_doc = Window.partitionBy("doc_id").orderBy("start", "stop")
     breaks = F.coalesce((F.lag("stop").over(by_doc) != F.col("start")) | (F.lag("stays").over(by_doc) != F.col("stays")), F.lit(True))
     return (places.withColumn("breaks", breaks.cast("int")).withColumn("run", F.sum("breaks").over(by_doc))
