@@ -1,19 +1,15 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
 from arbory.functions.columns import (
-    array_null_safe_equal,
     format_lineage_line,
     lineage_depth,
     lineage_path,
     lineage_status,
-    same_value,
 )
 
 __all__ = [
-    "array_null_safe_equal",
     "format_lineage_line",
     "lineage_depth",
     "lineage_path",
     "lineage_status",
-    "same_value",
 ]

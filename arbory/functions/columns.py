@@ -44,13 +44,3 @@ def format_lineage_line(id_col, lineage) -> Column:
     body = F.when(lin.isNull(), F.lit("null")).otherwise(
         F.concat(F.lit("["), F.array_join(lin, ", "), F.lit("]")))
     return F.concat(F.lit("ID "), _col(id_col), F.lit(" has parents "), body)
-
-
-def array_null_safe_equal(a, b) -> Column:
-    """Element-wise array equality where null equals null."""
-    return _col(a).eqNullSafe(_col(b))
-
-
-def same_value(lin_a, status_a, lin_b, status_b) -> Column:
-    """True when two (lineage, status) pairs are equal, nulls equal."""
-    return _col(lin_a).eqNullSafe(_col(lin_b)) & _col(status_a).eqNullSafe(_col(status_b))

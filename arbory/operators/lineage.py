@@ -43,19 +43,6 @@ BROADCAST_ROWS = 200_000
 BROADCAST_ELEMENTS = 2_000_000
 
 
-def current_parents(kept: DataFrame) -> DataFrame:
-    """The parent of each child's latest kept record.
-
-    Latest is the highest ``seq``; among tied records the greatest parent id
-    wins. ``max`` over a struct is a plain aggregate with map-side partial
-    aggregation, so a child with many records costs no more than a small one.
-    Output: ``child_id, parent_id, seq``.
-    """
-    return (kept.groupBy("child_id")
-            .agg(F.max(F.struct("seq", "parent_id")).alias("r"))
-            .select("child_id", F.col("r.parent_id").alias("parent_id"), F.col("r.seq").alias("seq")))
-
-
 def node_keys(kept: DataFrame) -> DataFrame:
     """``id, k`` rows whose per-id maximum gives the node table: a kept
     record ranks above a mere mention, then by ``(seq, parent_id)``.
@@ -123,14 +110,14 @@ def lineage_seeds(nodes: DataFrame) -> DataFrame:
             .select("id", seed_lineage(F.col("seed")).alias("lineage"), "seed"))
 
 
-# The walk from a node upwards, starting with the node: id, parent, ...
-_WALK = "concat(array(id), reverse(new_path))"
-# Index (1-based) of the first element of the walk that repeats an earlier one.
-_REPEAT_AT = (f"array_min(filter(sequence(2, size({_WALK})), "
-              f"j -> array_contains(slice({_WALK}, 1, j - 1), element_at({_WALK}, j))))")
-_FIRST_AT = f"array_position({_WALK}, element_at({_WALK}, {_REPEAT_AT}))"
-# The members of the cycle the walk has reached.
-_CYCLE_MEMBERS = f"slice({_WALK}, {_FIRST_AT}, {_REPEAT_AT} - {_FIRST_AT})"
+# The walk of a node from its top down to the node. Every node has one parent,
+# so a walk has closed a cycle exactly when its top occurs in it again; the
+# elements before that second occurrence are the members of the cycle.
+_WALK = "concat(new_path, array(id))"
+_CYCLE_LENGTH = f"array_position(slice({_WALK}, 2, size(new_path)), new_path[0])"
+WALK_REPEATS = f"{_CYCLE_LENGTH} > 0"
+CYCLE_MEMBERS = f"slice({_WALK}, 1, cast({_CYCLE_LENGTH} as int))"
+ON_CYCLE = f"array_contains({CYCLE_MEMBERS}, id)"
 
 
 def _target_cols(df: DataFrame, settled: bool) -> DataFrame:
@@ -225,8 +212,7 @@ def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFra
         joined = reduce(DataFrame.unionByName, parts)
         step = (joined
                 .withColumn("new_path", F.concat("t_path", "path"))
-                .withColumn("walk_repeats",
-                            F.size(F.array_distinct(F.expr(_WALK))) < F.size(F.expr(_WALK)))
+                .withColumn("walk_repeats", F.expr(WALK_REPEATS))
                 .select(
                     "id",
                     F.when(F.col("t_state").isNull() & ~F.col("walk_repeats"),
@@ -239,10 +225,10 @@ def resolve_lineage(nodes: DataFrame, known: DataFrame | None = None) -> DataFra
                     .when(F.col("walk_repeats"), F.lit(_CYCLE)).alias("state"),
                     F.when(F.col("t_state") == F.lit(_CYCLE), F.col("t_cycle_id"))
                     .when(F.col("t_state").isNull() & F.col("walk_repeats"),
-                          F.array_min(F.expr(_CYCLE_MEMBERS))).alias("cycle_id"),
+                          F.array_min(F.expr(CYCLE_MEMBERS))).alias("cycle_id"),
                     F.when(F.col("t_state") == F.lit(_CYCLE), F.lit(False))
                     .when(F.col("t_state").isNull() & F.col("walk_repeats"),
-                          F.expr(f"{_FIRST_AT} = 1")).alias("on_cycle")))
+                          F.expr(ON_CYCLE)).alias("on_cycle")))
         state.append(step.withColumn(
             "part", F.when(F.col("state").isNull(), F.lit(f"p{r + 1}")).otherwise(F.lit(_SETTLED))))
     else:

@@ -113,7 +113,7 @@ def child_set_history(spark: SparkSession, tables_dir: str,
     the child-set changelog."""
     log = EditLog(spark, tables_dir)
     hist = children.child_set_history(_child_events(log), parent)
-    return write_table(hist, log.output("child_set_history"))
+    return write_table(hist, log.output("child_set_history")).orderBy("seq", "is_add")
 
 
 def stale_child_set_members(spark: SparkSession, tables_dir: str) -> DataFrame:

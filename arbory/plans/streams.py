@@ -1,44 +1,58 @@
-"""Streaming jobs over the input tables: each streams its table file from
-the tables folder, drains the stream with an available-now trigger and
-returns the maintained table."""
+"""Streaming jobs over the input tables: each streams one table, drains the
+stream with an available-now trigger and returns the maintained table.
+
+A table is one Parquet file or a folder of them. ``job_dir`` holds a job's
+progress and state: called again with the same folder, a job goes on where it
+stopped. Without one, a job starts anew in a folder of its own.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arbory.session import scratch_path
+from arbory.plans.common import table_path
+from arbory.session import is_folder, scratch_path
 from arbory.streaming.lineage import current_lineage, run_edit_stream, run_record_stream
 from arbory.streaming.tail import run_tail
 from arbory.streaming.transitions import current_child_sets, run_transition_stream
 
 
-def stream_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """What to stream for a table: its folder, or the folder its file lies in
+    and the file's name."""
+    path = table_path(tables_dir, name)
+    return (path, None) if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
+def stream_lineage(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Keep the lineage table current from the edit log read as a stream."""
-    store = run_edit_stream(spark, tables_dir, scratch_path(spark, "stream_lineage"), "edge_edits.parquet")
+    source, name = _source(spark, tables_dir, "edge_edits")
+    store = run_edit_stream(spark, source, job_dir or scratch_path(spark, "stream_lineage"), name)
     return current_lineage(store)
 
 
-def stream_lineage_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_lineage_from_records(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Keep lineage current from the raw topic read as a stream."""
-    store = run_record_stream(spark, tables_dir, scratch_path(spark, "stream_lineage_from_records"),
-                              "edge_records.parquet")
+    source, name = _source(spark, tables_dir, "edge_records")
+    store = run_record_stream(spark, source, job_dir or scratch_path(spark, "stream_lineage_from_records"), name)
     return current_lineage(store)
 
 
-def stream_parent_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_parent_transitions(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Real moves emitted as edits stream in."""
-    store = run_transition_stream(spark, tables_dir, scratch_path(spark, "stream_parent_transitions"),
-                                  "edge_edits.parquet")
+    source, name = _source(spark, tables_dir, "edge_edits")
+    store = run_transition_stream(spark, source, job_dir or scratch_path(spark, "stream_parent_transitions"), name)
     return store.read_all("transitions").drop("batch_id")
 
 
-def stream_child_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_child_sets(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every parent's child set kept current as edits stream in."""
-    store = run_transition_stream(spark, tables_dir, scratch_path(spark, "stream_child_sets"),
-                                  "edge_edits.parquet")
+    source, name = _source(spark, tables_dir, "edge_edits")
+    store = run_transition_stream(spark, source, job_dir or scratch_path(spark, "stream_child_sets"), name)
     return current_child_sets(store)
 
 
-def tail_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tail_lineage(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every record of the lineage changelog delivered once."""
-    return run_tail(spark, tables_dir, scratch_path(spark, "tail_lineage"), "lineage_log.parquet")
+    source, name = _source(spark, tables_dir, "lineage_log")
+    return run_tail(spark, source, job_dir or scratch_path(spark, "tail_lineage"), name)

@@ -31,18 +31,3 @@ LINEAGE_LOG = T.StructType([
     T.StructField("lineage", T.ArrayType(T.StringType())),
     T.StructField("published_at", T.TimestampType()),
 ])
-
-# Kept edits in the shape every operator consumes: one row per record, null
-# parents already mapped to the root sentinel.
-EDGES = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("child_id", T.StringType()),
-    T.StructField("parent_id", T.StringType()),
-])
-
-LINEAGE = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("lineage", T.ArrayType(T.StringType())),
-    T.StructField("depth", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-])

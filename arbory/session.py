@@ -51,6 +51,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/arbory/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet under the checkpoint root and return
     the table read back.

@@ -79,9 +79,3 @@ def split_self_parents(kept: DataFrame) -> DataFrame:
     """
     return kept.select("seq", "child_id", "parent_id",
                        F.col("child_id").eqNullSafe(F.col("parent_id")).alias("is_self"))
-
-
-def edges_up_to(kept: DataFrame, bound: int | None) -> DataFrame:
-    """Kept edges with ``seq <= bound`` (all of them for ``None``); the
-    filter reaches the Parquet scan."""
-    return kept if bound is None else kept.filter(F.col("seq") <= F.lit(bound))

@@ -27,7 +27,7 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def tokens(line: Column) -> Column:
     """The tokens of a line as an array; ``[]`` for a blank line."""
-    trimmed = F.regexp_replace(line, f"^{_SEP}|{_SEP}$", "")
+    trimmed = F.regexp_replace(line, f"^{_SEP}|{_SEP}\\z", "")
     return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(trimmed, _SEP))
 
 

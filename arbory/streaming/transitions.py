@@ -62,6 +62,12 @@ def run_transition_stream(spark: SparkSession, source: str, root: str, glob: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
         events = child_transitions(batch)
         store.write("transitions", batch_id, batch)
         store.write("child_events", batch_id, events)
@@ -81,7 +87,6 @@ def run_transition_stream(spark: SparkSession, source: str, root: str, glob: str
         rebuilt = child_sets(merged.join(touched, F.col("parent_id") == F.col("t"), "left_semi"))
         store.write("child_sets", batch_id, upsert(sets, rebuilt, "parent_id"))
         store.commit(batch_id)
-        batch.unpersist()
 
     # Copies need no de-duplication: a copy's seq is never above the
     # child's stored seq, so the state function skips it.
