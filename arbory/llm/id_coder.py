@@ -160,7 +160,8 @@ def decode_blocks(coded: list[bytes], lengths: list[int], raw_bits: int = 0) ->
     def advance(lo: np.ndarray, wi: np.ndarray, co: np.ndarray) -> None:
         for due in _settled(lo, wi):
             lo[due] <<= WORD
-            co[due] = co[due] << WORD | words[due, read[due]]
+            # Only a damaged block reads past its end.
+            co[due] = co[due] << WORD | words[due, np.minimum(read[due], words.shape[1] - 1)]
             read[due] += 1
 
     columns = np.arange(len(coded))

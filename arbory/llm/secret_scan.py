@@ -24,6 +24,7 @@ KINDS = ("assign", "access", "hex", "random")
 LEAST_ASSIGNED = 12
 
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+ORDINARY = re.compile(r"(?<![\w+/=-])[A-Za-z0-9_-]{8,15}(?![\w+/=-])")
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 #: Place of a byte in the alphabet; the last place is for all others.
 PLACE = np.full(256, len(ALPHABET))
@@ -43,7 +44,8 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every character pair, from ``samples(token, is_random)``.
 
     Pairs are counted by Spark over all samples; the counts, at most two for each pair of the
-    alphabet, reach the driver. Every pair counts once more than seen.
+    alphabet, reach the driver. Where a character was seldom seen, what follows it is judged by
+    how frequent each character is at all.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -56,10 +58,12 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
 
     rows = (samples.select("token", "is_random").dropna().mapInPandas(run, "kind int, one int, two int, n long")
             .groupBy("kind", "one", "two").agg(F.sum("n").alias("n")).collect())
-    counts = np.ones((2, len(ALPHABET) + 1, len(ALPHABET) + 1))
+    counts = np.zeros((2, len(ALPHABET) + 1, len(ALPHABET) + 1))
     for r in rows:
         counts[r["kind"], r["one"], r["two"]] += r["n"]
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
+    at_all = counts.sum(axis=1, keepdims=True) + 1
+    at_all /= at_all.sum(axis=2, keepdims=True)
+    logs = np.log((counts + 10 * at_all) / (counts.sum(axis=2, keepdims=True) + 10))
     return logs[1] - logs[0]
 
 
@@ -67,7 +71,7 @@ def samples_from(docs: DataFrame, most_docs: int = 5000) -> DataFrame:
     """``token, is_random``: labelled samples from at most ``most_docs`` documents.
 
     What the fixed patterns catch is random, and so are hashes written in base 64, one for
-    each document; the other words of eight or more characters are ordinary.
+    each document; other words of 8 to 15 characters are ordinary. Longer ones are what is to be judged.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -76,7 +80,7 @@ def samples_from(docs: DataFrame, most_docs: int = 5000) -> DataFrame:
                 caught = [text[i:j].split("=")[-1].split(":")[-1].strip(" \"'") for i, _, j in spans] + [made]
                 for i, _, j in reversed(spans):
                     text = text[:i] + " " + text[j:]
-                plain = [w for w in re.findall(r"[A-Za-z0-9_-]{8,}", text) if not w.isdigit()]
+                plain = [w for w in ORDINARY.findall(text) if not w.isdigit()]
                 yield pd.DataFrame({"token": caught + plain, "is_random": [True] * len(caught) + [False] * len(plain)})
 
     some = docs.select("doc_id", "text").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
