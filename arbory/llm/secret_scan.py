@@ -83,7 +83,10 @@ def samples_from(docs: DataFrame, most_docs: int = 5000) -> DataFrame:
                 plain = [w for w in ORDINARY.findall(text) if not w.isdigit()]
                 yield pd.DataFrame({"token": caught + plain, "is_random": [True] * len(caught) + [False] * len(plain)})
 
-    some = docs.select("doc_id", "text").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
+    rows = docs.select("doc_id", "text").dropna()
+    # Ids are chosen first, so that no task gathers texts.
+    chosen = rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
+    some = rows.join(F.broadcast(chosen), "doc_id")
     made = F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 256)))
     return some.select("text", made.alias("made")).mapInPandas(run, "token string, is_random boolean")
 
