@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arbory.constants import ROOT, ROOTED, UNDEF_STATUS, UNDEFINED
 from arbory.operators.joins import lookup_join
+from arbory.sources.edits import default_parent_to_root, reject_reason
 
 
 def _current_children(nodes: DataFrame) -> DataFrame:
@@ -162,3 +163,44 @@ def missing_parent_history(kept: DataFrame, events: DataFrame) -> DataFrame:
     return (lookup_join(events.filter(F.col("parent_id") != F.lit(ROOT)), declared, "parent_id", "id", how="left")
             .filter(F.col("declared_seq").isNull() | (F.col("declared_seq") >= F.col("seq")))
             .select("seq", "parent_id", "child_id", "is_add"))
+
+
+def late_edit_conflicts(records: DataFrame) -> DataFrame:
+    """Children whose current record was edited before one that it overrode
+    and names another parent: ``child_id, current_parent_id, current_seq,
+    newest_parent_id, newest_seq``.
+
+    ``records``: ``seq, child_id, parent_id, edited_at``, copies allowed. Both
+    records of a child are maxima of one aggregation. A child whose current
+    record has no edit time has no row.
+    """
+    kept = default_parent_to_root(records.filter(reject_reason(F.col("child_id"), F.col("parent_id")).isNull()))
+    newest = F.when(F.col("edited_at").isNotNull(), F.struct("edited_at", "seq", "parent_id"))
+    return (kept.groupBy("child_id")
+            .agg(F.max(F.struct("seq", "parent_id", "edited_at")).alias("c"), F.max(newest).alias("n"))
+            .filter(F.col("c.edited_at").isNotNull() & (F.col("c.parent_id") != F.col("n.parent_id")))
+            .select("child_id", F.col("c.parent_id").alias("current_parent_id"), F.col("c.seq").alias("current_seq"),
+                    F.col("n.parent_id").alias("newest_parent_id"), F.col("n.seq").alias("newest_seq")))
+
+
+def value_rollup(lineage: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Credit amounts to the ids they belong to and to all their ancestors:
+    ``id, n, value``, one row per node, zero where nothing lies below.
+
+    ``lineage``: ``id, lineage``; ``amounts``: ``id, value``, any number of rows
+    per id, a null value counting as 0. Amounts are summed per id before they
+    meet the paths. An id without a lineage row counts for itself alone; on or
+    below a cycle nothing is credited. Amounts without an id are left out.
+    """
+    per_id = (amounts.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("a_id"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("value", F.lit(0.0))).alias("value")))
+    on_cycle = F.col("id").isNotNull() & F.col("lineage").isNull()
+    own = F.array(F.coalesce("id", "a_id"))
+    credited = F.when(F.col("n").isNotNull() & F.col("lineage").isNotNull(), F.concat(own, "lineage")).otherwise(own)
+    return (lineage.select("id", "lineage").join(per_id, F.col("id") == F.col("a_id"), "full")
+            .select(F.explode(credited).alias("to"), F.when(~on_cycle, F.col("n")).alias("n"),
+                    F.when(~on_cycle, F.col("value")).alias("value"))
+            .filter(F.col("to") != F.lit(UNDEFINED))
+            .groupBy(F.col("to").alias("id"))
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
+                 F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")))

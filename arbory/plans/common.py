@@ -31,21 +31,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 class EditLog:
     """One edit log and what is derived from it, computed on first use.
 
-    ``bound`` limits the log to records with ``seq <= bound``.
+    ``bound`` limits the log to records with ``seq <= bound``. With
+    ``null_parent='ignore'``, records without a parent are left out; by default
+    ('root') they make their child top-level.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, bound: int | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, bound: int | None = None, null_parent: str = "root"):
+        if null_parent not in ("root", "ignore"):
+            raise ValueError(f"null_parent is 'root' or 'ignore', not {null_parent!r}")
         self.spark = spark
         self.tables_dir = tables_dir
         self.bound = bound
+        self.null_parent = null_parent
+
+    def _selected(self, recs: DataFrame) -> DataFrame:
+        if self.bound is not None:
+            recs = recs.filter(F.col("seq") <= F.lit(self.bound))
+        return recs.filter(F.col("parent_id").isNotNull()) if self.null_parent == "ignore" else recs
 
     @cached_property
     def records(self) -> DataFrame:
         """Distinct records, unvalidated."""
-        recs = read_edge_log(self.spark, table_path(self.tables_dir, "edge_edits"))
-        if self.bound is not None:
-            recs = recs.filter(F.col("seq") <= F.lit(self.bound))
-        return recs
+        return self._selected(read_edge_log(self.spark, table_path(self.tables_dir, "edge_edits")))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -57,9 +64,7 @@ class EditLog:
         """Node table ``id, parent_id, seq``, written once. Built from the
         validated log without de-duplication: copies cannot change a
         per-child maximum, so one shuffle is saved."""
-        recs = read_edge_log_raw(self.spark, table_path(self.tables_dir, "edge_edits"))
-        if self.bound is not None:
-            recs = recs.filter(F.col("seq") <= F.lit(self.bound))
+        recs = self._selected(read_edge_log_raw(self.spark, table_path(self.tables_dir, "edge_edits")))
         return materialize(node_table(kept_edges(recs)), "nodes")
 
     @cached_property

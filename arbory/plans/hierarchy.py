@@ -3,6 +3,8 @@ reports on the resolved hierarchy."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,16 @@ from arbory.operators import analysis, children, transitions
 from arbory.operators.changelog import latest_by_key
 from arbory.operators.lineage import extend_lineage as extend_step
 from arbory.operators.lineage import lineage_seeds as seeds_of
-from arbory.plans.common import EditLog, write_table
+from arbory.plans.common import EditLog, table_path, write_table
 from arbory.sources import edits as edit_source
+from arbory.sources.named import publish_named, read_named
 
 # Default parent whose child-set history is published.
 DEFAULT_HISTORY_PARENT = "dept-03"
 # Default node for subtree drill-down.
 DEFAULT_SUBTREE_NODE = "dept-01"
+# Names of the published parent transitions, child transitions, child sets and lineage.
+PUBLISHED_NAMES = ("child-parent-transition", "parent-child-transition", "children", "destination")
 
 
 def read_edge_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,11 +172,11 @@ def cycle_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(rep, log.output("cycle_report"))
 
 
-def build_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_lineage(spark: SparkSession, tables_dir: str, null_parent: str = "root") -> DataFrame:
     """The lineage job: drop redelivered copies, quarantine invalid records,
     resolve every node and write the rejects, lineage and cycle tables.
-    Returns the lineage table."""
-    log = EditLog(spark, tables_dir)
+    Returns the lineage table. ``null_parent`` is that of :class:`EditLog`."""
+    log = EditLog(spark, tables_dir, null_parent=null_parent)
     out = log.output("build_lineage")
     write_table(edit_source.edge_rejects(log.records), f"{out}/rejects")
     resolved = write_table(log.resolved, f"{out}/resolved")
@@ -180,6 +185,36 @@ def build_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(resolved.select("id", "lineage", "depth", "status"), f"{out}/lineage")
 
 
+def lineage_ignoring_null_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lineage job where a record without a parent is no edit: it neither
+    moves its child nor declares it."""
+    return build_lineage(spark, tables_dir, null_parent="ignore")
+
+
+def late_edit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Children whose current parent was set by an edit that arrived late and
+    overrode one made after it."""
+    return analysis.late_edit_conflicts(edit_source.read_edge_log_raw(spark, table_path(tables_dir, "edge_edits")))
+
+
+def publish_hierarchy_tables(spark: SparkSession, tables_dir: str,
+                             names: tuple[str, str, str, str] = PUBLISHED_NAMES) -> DataFrame:
+    """Publish the parent transitions, child transitions, child sets and
+    lineage under ``names``: ``output, n_rows``.
+
+    Any session with the same shared folder reads them with
+    :func:`arbory.sources.named.read_named`. Rejected records are written too.
+    """
+    log = EditLog(spark, tables_dir)
+    write_table(edit_source.edge_rejects(log.records), log.output("rejects"))
+    moves = publish_named(transitions.parent_transitions(log.kept), names[0])
+    events = publish_named(transitions.child_transitions(moves), names[1])
+    publish_named(children.child_sets(children.memberships(events)), names[2])
+    publish_named(log.lineage, names[3])
+    found = [read_named(spark, n).agg(F.lit(n).alias("output"), F.count(F.lit(1)).alias("n_rows")) for n in names]
+    return reduce(DataFrame.unionByName, found)
+
+
 def lineage_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every node's path as one slash-separated string."""
     lin = EditLog(spark, tables_dir).lineage
@@ -319,6 +354,24 @@ WITH lin AS ({BUILD_LINEAGE_SQL})
 SELECT id, array_to_string(lineage, '/') AS path, depth, status FROM lin
 """
 
+LINEAGE_IGNORING_NULL_PARENTS_SQL = BUILD_LINEAGE_SQL.replace(
+    "FROM edge_edits)", "FROM edge_edits WHERE parent_id IS NOT NULL)")
+
+LATE_EDIT_CONFLICTS_SQL = """
+WITH kept AS (
+  SELECT DISTINCT seq, child_id, coalesce(parent_id, '__root__') AS parent_id, edited_at FROM edge_edits
+  WHERE child_id IS NOT NULL AND child_id NOT IN ('', '__root__', '__undef__')
+    AND parent_id IS DISTINCT FROM '__undef__'),
+cur AS (SELECT * FROM kept QUALIFY row_number() OVER (PARTITION BY child_id ORDER BY seq DESC) = 1),
+newest AS (
+  SELECT * FROM kept WHERE edited_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY child_id ORDER BY edited_at DESC, seq DESC) = 1)
+SELECT c.child_id, c.parent_id AS current_parent_id, c.seq AS current_seq,
+       n.parent_id AS newest_parent_id, n.seq AS newest_seq
+FROM cur c JOIN newest n USING (child_id)
+WHERE c.edited_at IS NOT NULL AND c.parent_id <> n.parent_id
+"""
+
 NODE_DEPTH_HISTOGRAM_SQL = f"""
 WITH lin AS ({BUILD_LINEAGE_SQL})
 SELECT status, depth, CAST(count(*) AS BIGINT) AS n_nodes FROM lin GROUP BY status, depth

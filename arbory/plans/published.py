@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbory.operators.bounds import median_bound
+from arbory.operators.repair import repair_lineage
 from arbory.plans.common import table_path, write_table
 from arbory.session import scratch_path
 from arbory.sources import lineage_log as src
@@ -57,6 +58,14 @@ def lineage_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame
     return src.consistency_audit(_log(spark, tables_dir))
 
 
+def repair_published_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored paths that went stale after moves higher up, with the right
+    ones; the whole repaired lineage table is written."""
+    repaired = write_table(repair_lineage(src.live_lineage(_log(spark, tables_dir))),
+                           scratch_path(spark, "repair_published_lineage"))
+    return repaired.filter(~F.col("new_lineage").eqNullSafe(F.col("old_lineage")))
+
+
 def child_sets_from_lineage_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each parent's direct children rebuilt from stored lineages alone."""
     return src.child_sets_from_log(_log(spark, tables_dir))

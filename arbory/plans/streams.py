@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arbory.operators.changelog import latest_by_key
 from arbory.plans.common import table_path
 from arbory.session import is_folder, scratch_path
-from arbory.streaming.lineage import current_lineage, run_edit_stream, run_record_stream
+from arbory.streaming.lineage import current_lineage, follow_records, record_stream, run_edit_stream, run_record_stream
 from arbory.streaming.tail import run_tail
 from arbory.streaming.transitions import current_child_sets, run_transition_stream
 
@@ -38,6 +39,19 @@ def stream_lineage_from_records(spark: SparkSession, tables_dir: str, job_dir: s
     return current_lineage(store)
 
 
+def publish_lineage_records(spark: SparkSession, tables_dir: str, job_dir: str | None = None,
+                            destination: str = "destination") -> DataFrame:
+    """Publish every changed lineage as a queue record while raw edit records
+    stream in; returns each node's last published record: ``key, value``.
+
+    The records are appended to the table ``destination`` in the job's state.
+    """
+    source, name = _source(spark, tables_dir, "edge_records")
+    store = follow_records(record_stream(spark, source, name), job_dir or scratch_path(spark, "publish_lineage_records"),
+                           destination)
+    return latest_by_key(store.read_all(destination), ["key"], ["batch_id"], ["value"]).select("key", "value")
+
+
 def stream_parent_transitions(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Real moves emitted as edits stream in."""
     source, name = _source(spark, tables_dir, "edge_edits")

@@ -31,9 +31,16 @@ def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def apply_batch(store: VersionedStore, batch_id: int, kept: DataFrame) -> None:
+def lineage_records(lineage: DataFrame) -> DataFrame:
+    """Lineages as queue records ``key, value``: the id in UTF-8, and its
+    lineage as a JSON array, null for a node on or below a cycle."""
+    return lineage.select(F.col("id").cast("binary").alias("key"), F.to_json("lineage").cast("binary").alias("value"))
+
+
+def apply_batch(store: VersionedStore, batch_id: int, kept: DataFrame, publish_to: str | None = None) -> None:
     """Apply kept edges as batch ``batch_id`` on top of the newest
-    committed state and commit the result."""
+    committed state and commit the result. Changed nodes are also appended to
+    the store's table ``publish_to`` as queue records."""
     spark = store.spark
     prev = store.latest_before(batch_id)
     if prev is None:
@@ -41,7 +48,9 @@ def apply_batch(store: VersionedStore, batch_id: int, kept: DataFrame) -> None:
     else:
         nodes, lineage = store.read("nodes", prev), store.read("lineage", prev)
     upd = apply_edge_changes(nodes, lineage, kept)
-    store.write("changes", batch_id, upd.changes.select(*LINEAGE_COLS))
+    changes = store.write("changes", batch_id, upd.changes.select(*LINEAGE_COLS))
+    if publish_to:
+        store.write(publish_to, batch_id, lineage_records(changes))
     store.write("nodes", batch_id, upd.nodes)
     store.write("lineage", batch_id, upd.lineage)
     store.commit(batch_id)
@@ -55,12 +64,14 @@ def current_lineage(store: VersionedStore) -> DataFrame:
     return store.read("lineage", latest).select(*LINEAGE_COLS)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str):
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+         trigger: dict | None = None) -> None:
+    """Run until the stream is drained, or until stopped where ``trigger``
+    says so, as in ``{"processingTime": "10 seconds"}``."""
     q = (stream.writeStream.foreachBatch(handler)
          .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .trigger(**(trigger or {"availableNow": True})).start())
     q.awaitTermination()
-    return q
 
 
 def file_stream(spark: SparkSession, schema, source: str, glob: str | None = None,
@@ -83,11 +94,19 @@ def edit_stream(spark: SparkSession, source: str, glob: str | None = None,
 
 def run_edit_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
                     max_files: int | None = None) -> VersionedStore:
-    """Drain the edit stream at ``source`` into the store at ``root``.
+    """Drain the edit files at ``source`` into the store at ``root``."""
+    return follow_edits(edit_stream(spark, source, glob, max_files), root)
+
+
+def follow_edits(edits: DataFrame, root: str, trigger: dict | None = None) -> VersionedStore:
+    """Keep the lineage store at ``root`` current from any stream of edits
+    (``seq, child_id, parent_id``).
 
     Progress lives in ``root/checkpoint``; calling again resumes after the
-    last committed batch, and new files are picked up.
+    last committed batch. ``trigger`` is that of ``DataStreamWriter``; by
+    default the call ends once the stream is drained.
     """
+    spark = edits.sparkSession
     store = VersionedStore(spark, f"{root}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +114,7 @@ def run_edit_stream(spark: SparkSession, source: str, root: str, glob: str | Non
         store.write("rejects", batch_id, edge_rejects(records))
         apply_batch(store, batch_id, kept_edges(records))
 
-    _run(edit_stream(spark, source, glob, max_files), handle, f"{root}/checkpoint")
+    _run(edits, handle, f"{root}/checkpoint", trigger)
     return store
 
 
@@ -107,15 +126,24 @@ def record_stream(spark: SparkSession, source: str, glob: str | None = None,
 
 def run_record_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
                       max_files: int | None = None) -> VersionedStore:
-    """Drain raw queue records into the store at ``root``: unreadable
-    records are quarantined per batch, the rest applied by offset."""
+    """Drain the record files at ``source`` into the store at ``root``."""
+    return follow_records(record_stream(spark, source, glob, max_files), root)
+
+
+def follow_records(records: DataFrame, root: str, publish_to: str | None = None,
+                   trigger: dict | None = None) -> VersionedStore:
+    """Like :func:`follow_edits` for any stream of raw queue records, such as
+    one read from a message queue: unreadable records are quarantined per
+    batch, the rest applied by offset. Each batch's changed nodes are appended
+    to the store's table ``publish_to`` as queue records."""
+    spark = records.sparkSession
     store = VersionedStore(spark, f"{root}/state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(["topic", "partition", "offset"])
-        store.write("quarantine", batch_id, record_source.quarantine(records))
-        edges = record_source.records_as_edges(record_source.decode_records(records))
-        apply_batch(store, batch_id, kept_edges(edges))
+        fresh = batch.dropDuplicates(["topic", "partition", "offset"])
+        store.write("quarantine", batch_id, record_source.quarantine(fresh))
+        edges = record_source.records_as_edges(record_source.decode_records(fresh))
+        apply_batch(store, batch_id, kept_edges(edges), publish_to)
 
-    _run(record_stream(spark, source, glob, max_files), handle, f"{root}/checkpoint")
+    _run(records, handle, f"{root}/checkpoint", trigger)
     return store

@@ -55,10 +55,7 @@ class VersionedStore:
         """Every committed batch's rows of an append-style table, with
         ``batch_id``; folders of uncommitted attempts are ignored."""
         ids = self.committed()
-        frames = [self.read(table, b).withColumn("batch_id", F.lit(b).cast("bigint")) for b in ids]
-        if not frames:
+        if not ids:
             raise ValueError(f"no committed batch of {table}")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        rows = self.spark.read.parquet(f"{self.root}/{table}")
+        return rows.withColumn("batch_id", F.col("batch_id").cast("bigint")).filter(F.col("batch_id").isin(ids))

@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from arbory.operators import repair
 from arbory.plans import hierarchy, published
 
 TABLES = ["edge_edits", "lineage_log"]
@@ -18,6 +19,10 @@ CASES = [
     ("build_lineage", hierarchy.build_lineage, hierarchy.BUILD_LINEAGE_SQL),
     ("lineage_paths", hierarchy.lineage_paths, hierarchy.LINEAGE_PATHS_SQL),
     ("node_depth_histogram", hierarchy.node_depth_histogram, hierarchy.NODE_DEPTH_HISTOGRAM_SQL),
+    ("lineage_ignoring_null_parents", hierarchy.lineage_ignoring_null_parents,
+     hierarchy.LINEAGE_IGNORING_NULL_PARENTS_SQL),
+    ("late_edit_conflicts", hierarchy.late_edit_conflicts, hierarchy.LATE_EDIT_CONFLICTS_SQL),
+    ("repair_published_lineage", published.repair_published_lineage, repair.REPAIR_PUBLISHED_LINEAGE_SQL),
     ("lineage_latest", published.lineage_latest, published.LINEAGE_LATEST_SQL),
     ("compact_lineage_log", published.compact_lineage_log, published.COMPACT_LINEAGE_LOG_SQL),
     ("format_lineage", published.format_lineage, published.FORMAT_LINEAGE_SQL),
