@@ -28,7 +28,7 @@ FILE_COLUMNS = "shard int, first long, doc_ids array<long>, sizes array<long>, i
 #: A run ends with the document that brings it to this many ids.
 RUN_IDS = 1 << 22
 #: Characters that are split into words at once.
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 19
 #: Words whose ids each worker remembers.
 REMEMBERED_WORDS = 400_000
 
