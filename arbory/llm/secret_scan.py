@@ -99,10 +99,14 @@ def scan(docs: DataFrame, ratio: np.ndarray, least_ratio: float = 1.0) -> DataFr
     text has no spans. Other columns are ignored.
     """
     def random_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        found = []
+        found, after, covered = [], 0, 0
         for m in TOKEN.finditer(text):
             i, j = m.span()
-            if any(a < j and i < b for a, _, b in known):
+            # ``covered`` is the last end of the known spans that start before this token ends.
+            while after < len(known) and known[after][0] < j:
+                covered = max(covered, known[after][2])
+                after += 1
+            if i < covered:
                 continue
             at = PLACE[np.frombuffer(m[0].encode(), np.uint8)]
             if ratio[at[:-1], at[1:]].mean() >= least_ratio:
