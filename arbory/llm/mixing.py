@@ -16,15 +16,16 @@ from arbory.session import materialize
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Keys are counted in this many equal ranges of a source; only inside one are documents put in order.
 KEY_RANGES = 1 << 16
+LEAST_QUALITY = 0.1
 
 
 def measured(docs: DataFrame) -> DataFrame:
     """``doc_id, source, size, quality``: words of the text (null: none), and the share
-    of letters in it as a simple measure of prose, never under 0.1."""
+    of letters in it as a simple measure of prose, never under ``LEAST_QUALITY``."""
     letters = F.regexp_count("text", F.lit(r"\p{L}")) / F.greatest(F.length("text"), F.lit(1))
     return docs.select("doc_id", F.col("source").cast("string").alias("source"),
                        F.coalesce(F.regexp_count("text", F.lit(WORDS)).cast("long"), F.lit(0)).alias("size"),
-                       F.greatest(F.coalesce(letters, F.lit(0.0)), F.lit(0.1)).alias("quality"))
+                       F.greatest(F.coalesce(letters, F.lit(0.0)), F.lit(LEAST_QUALITY)).alias("quality"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: float, most_epochs: float) -> DataFrame:
@@ -60,8 +61,9 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_
     """
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
     key = -F.log(u) / F.col("quality")
+    # Scaled so that no range holds more than ten times its share, be a source all of the least or of full quality.
     rows = (sized.select("doc_id", "source", "size", key.alias("key"))
-            .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES)))
+            .withColumn("range", F.floor((1 - F.exp(-LEAST_QUALITY * F.col("key"))) * KEY_RANGES)))
     ranges = materialize(rows.groupBy("source", "range").agg(F.sum("size").alias("in_range")), "ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("in_range").alias("source_size")), weights, total_share, most_epochs)
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
