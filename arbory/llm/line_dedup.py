@@ -38,9 +38,10 @@ def remove_repeated_lines(docs: DataFrame, average_lines: int = 4) -> DataFrame:
     Other columns are ignored.
     """
     places = _chunks(docs, average_lines).select("doc_id", "version", "start", "n", "hash")
-    first = (places.groupBy("hash").agg(F.min(F.struct("doc_id", "start", "version")).alias("first"), F.count("*").alias("copies"))
-             .filter("copies > 1").select("hash", "first"))
-    repeated = materialize(places.join(first, "hash").select(
+    # Written first, so that Spark shuffles both sides of the join and can split a chunk that very many documents hold.
+    first = materialize(places.groupBy("hash").agg(F.min(F.struct("doc_id", "start", "version")).alias("first"), F.count("*").alias("copies"))
+                        .filter("copies > 1").select("hash", "first"), "first-lines")
+    repeated = materialize(places.join(first.hint("merge"), "hash").select(
         "doc_id", "version", "start", "n", "hash",
         (F.struct("doc_id", "start", "version").eqNullSafe(F.col("first"))).alias("stays")), "repeated-lines")
     # The bytes of the repeated chunks alone, one row for each.
@@ -52,8 +53,8 @@ def remove_repeated_lines(docs: DataFrame, average_lines: int = 4) -> DataFrame:
     chunks = (texts.join(spans.hint("merge"), same).select("doc_id", "version", F.split("text", "\n", -1).alias("lines"), F.explode("spans").alias("s"))
               .select("doc_id", "version", "s.*", F.array_join(F.slice("lines", F.col("s.start"), F.col("s.n")), "\n").alias("bytes")))
     chunks = materialize(chunks, "line-chunks")
-    kept = chunks.filter("stays").select("hash", "bytes").distinct()
-    drop = (chunks.filter("not stays").join(kept, ["hash", "bytes"], "left_semi")
+    kept = chunks.filter("stays").select("hash", "bytes")
+    drop = (chunks.filter("not stays").join(kept.hint("merge"), ["hash", "bytes"], "left_semi")
             .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("drop"))
             .withColumnsRenamed({"doc_id": "d", "version": "v"}))
     lines = F.split("text", "\n", -1)
