@@ -89,8 +89,10 @@ def repeated_passages(docs: DataFrame, average: int = 32, most: int = 1024, leas
     document. Other columns are ignored.
     """
     found = chunks(docs, average, most)
-    repeated = (found.filter("not again").groupBy("high", "low")
-                .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last"))
+    # Written first, so that Spark shuffles both sides of the join and can split a chunk that very many documents hold.
+    repeated = materialize(found.filter("not again").groupBy("high", "low")
+                           .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").drop("last"),
+                           "repeated-chunks")
     # What repeats grows with the corpus, so it is never broadcast, here or below.
     places = found.drop("again").join(repeated.hint("merge"), ["high", "low"]).select(
         "doc_id", F.shiftright("span", 32).cast("int").alias("start"), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("stop"), (F.col("doc_id") == F.col("first")).alias("stays"))
