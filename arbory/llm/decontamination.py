@@ -52,7 +52,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     items = materialize(_shingles(benchmark, "item_id", shingle_words)
                         .select("item_id", F.xxhash64(*parts).alias("hash"), F.concat_ws(" ", *parts).alias("shingle"))
                         .distinct(), "benchmark")
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("item_size"))
+    # Written, so that Spark knows its size and can split an item that very many documents hold.
+    sizes = materialize(items.groupBy("item_id").agg(F.count("*").alias("item_size")), "item-sizes")
     smallest = Window.partitionBy("item_id").orderBy("hash")
     size_class = F.floor(F.log2("item_size"))
     sketch = (items.withColumn("place", F.row_number().over(smallest)).filter(F.col("place") <= MINIMA)
