@@ -13,6 +13,7 @@ from arbory.constants import UNDEFINED
 from arbory.functions.columns import format_lineage_line
 from arbory.operators.changelog import latest_by_key
 from arbory.schemas import LINEAGE_LOG
+from arbory.session import materialize
 
 
 def read_lineage_log(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +63,8 @@ def consistency_audit(log: DataFrame) -> DataFrame:
     """Ids whose stored lineage disagrees with their stored parent's
     lineage followed by the parent:
     ``id, lineage, parent_id, parent_lineage``."""
-    live = live_lineage(log)
+    # Written first, so that Spark shuffles both sides of the join and can split a parent of very many ids.
+    live = materialize(live_lineage(log), "live-lineage")
     kids = live.select("id", "lineage", stored_parent().alias("parent_id")).filter(F.col("parent_id").isNotNull())
     parents = live.select(F.col("id").alias("p_id"), F.col("lineage").alias("parent_lineage"))
     return (kids.join(parents, F.col("parent_id") == F.col("p_id"), "inner")
