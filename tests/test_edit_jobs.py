@@ -164,9 +164,12 @@ def test_changelog_batches_end_in_full_build(spark, odd_dir, records):
     assert len({(r.batch_id, r.id) for r in rows}) == len(rows)
 
 
-def test_move_subtree(spark, odd_dir, records, expected_lineage):
+def test_move_subtree(spark, odd_dir, scratch, records, expected_lineage):
     top = max(s for s, _, _ in records)
     after = model.lineage(model.kept(records | {(top + 1, "dept-24", "dept-05")}))
     want = {k: v for k, v in after.items() if expected_lineage.get(k) != v}
-    got = {r.id: (r.lineage, r.status) for r in history.move_subtree(spark, odd_dir).collect()}
-    assert got == want
+    folder = os.path.join(scratch, "hierarchy")
+    history.store_hierarchy(spark, odd_dir, folder)
+    for stored in (None, folder):
+        got = {r.id: (r.lineage, r.status) for r in history.move_subtree(spark, odd_dir, stored=stored).collect()}
+        assert got == want
