@@ -1,9 +1,10 @@
 """Remove runs of lines that repeat across a corpus.
 
-Each document is cut into chunks of lines. A rolling hash over the hashes of the last two
-lines chooses the boundaries, so a line put in or taken out moves only the chunks around
-it. Of every chunk of two or more lines the first copy in the corpus stays; later copies
-are removed once their bytes have been compared with it.
+A run is two or more lines with text, and any blank lines between them. It is found by its
+pairs: every line with text forms one with the next such line. Of every pair the first copy
+in the corpus stays; later copies are removed once their bytes have been compared with it.
+So a repeated run goes from its first line to its last, wherever it stands. A single line
+that repeats between others stays.
 """
 
 from __future__ import annotations
@@ -14,52 +15,56 @@ from pyspark.sql import functions as F
 from arbory.session import materialize
 
 
-def _chunks(docs: DataFrame, average_lines: int) -> DataFrame:
-    """``doc_id, version, lines, start, n, hash`` of each chunk of at least two lines; ``start`` counts from 1."""
+def _pairs(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, start, n, hash`` of each line with text and the next one, ``n`` lines in all; ``start`` counts from 1."""
     lined = (docs.filter("text is not null")
              .select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("lines"))
-             .withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x))))
-    rolled = lambda i: F.pmod(F.xxhash64(F.get("hashes", i - 2), F.get("hashes", i - 1)), F.lit(average_lines))
-    ends = F.filter(F.sequence(F.lit(1), F.size("lines")), lambda i: (i == F.size("lines")) | ((i > 1) & (rolled(i) == 0)))
-    cut = lined.withColumn("ends", ends)
-    start = lambda k: F.when(k == 0, F.lit(1)).otherwise(F.get("ends", k - 1) + 1)
-    spans = F.transform("ends", lambda end, k: F.struct(start(k).alias("start"), (end - start(k) + 1).alias("n")))
-    return (cut.select("doc_id", "version", "lines", "hashes", F.explode(spans).alias("s")).filter("s.n > 1")
-            .select("doc_id", "version", "lines", F.col("s.start").alias("start"), F.col("s.n").alias("n"),
-                    F.xxhash64(F.slice("hashes", F.col("s.start"), F.col("s.n"))).alias("hash")))
+             .select("doc_id", "version", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
+                     F.filter(F.transform("lines", lambda x, i: F.when(x.rlike(r"\S"), i + 1)), lambda i: i.isNotNull()).alias("filled")))
+    return (lined.select("doc_id", "version", "hashes", "filled", F.posexplode("filled").alias("k", "start"))
+            .withColumn("n", F.get("filled", F.col("k") + 1) - F.col("start") + 1).filter("n is not null")
+            .select("doc_id", "version", "start", "n", F.xxhash64(F.slice("hashes", F.col("start"), F.col("n"))).alias("hash")))
 
 
-def remove_repeated_lines(docs: DataFrame, average_lines: int = 4) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, text, lines_removed`` for every row of ``docs(doc_id, text)``.
 
     The first copy is the one with the smallest ``doc_id``, then the earliest in its text.
-    A document whose every line is removed gets an empty text; a null text stays null.
-    Rows equal in ``doc_id`` and text count as one document and get the same result.
-    Other columns are ignored.
+    Every removed line stays at an earlier place. A document whose every line is removed
+    gets an empty text; a null text stays null. Rows equal in ``doc_id`` and text count as
+    one document and get the same result. Other columns are ignored.
     """
-    places = _chunks(docs, average_lines).select("doc_id", "version", "start", "n", "hash")
-    # Written first, so that Spark shuffles both sides of the join and can split a chunk that very many documents hold.
+    places = _pairs(docs)
+    # Written first, so that Spark shuffles both sides of the join and can split a pair that very many documents hold.
     first = materialize(places.groupBy("hash").agg(F.min(F.struct("doc_id", "start", "version")).alias("first"), F.count("*").alias("copies"))
                         .filter("copies > 1").select("hash", "first"), "first-lines")
-    repeated = materialize(places.join(first.hint("merge"), "hash").select(
-        "doc_id", "version", "start", "n", "hash",
-        (F.struct("doc_id", "start", "version").eqNullSafe(F.col("first"))).alias("stays")), "repeated-lines")
-    # The bytes of the repeated chunks alone, one row for each.
-    spans = repeated.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n", "hash", "stays")).alias("spans"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+    ahead = F.col("start") - F.col("first.start")
+    # A pair that begins inside its own first copy, as in three equal lines, is no copy of it.
+    repeated = materialize(places.join(first.hint("merge"), "hash").filter(~(same_text & (ahead > 0) & (ahead < F.col("n"))))
+                           .select("doc_id", "version", "start", "n", "hash", (same_text & (ahead == 0)).alias("stays")), "repeated-lines")
+    # The bytes of the repeated pairs alone, one row for each.
+    spans = repeated.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "hash", "stays")).alias("spans"))
     spans = materialize(spans, "line-spans").withColumnsRenamed({"doc_id": "d", "version": "v"})
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
     # What repeats grows with the corpus, so it is never broadcast: both sides are shuffled at any size.
     same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("version") == F.col("v"))
-    chunks = (texts.join(spans.hint("merge"), same).select("doc_id", "version", F.split("text", "\n", -1).alias("lines"), F.explode("spans").alias("s"))
-              .select("doc_id", "version", "s.*", F.array_join(F.slice("lines", F.col("s.start"), F.col("s.n")), "\n").alias("bytes")))
-    chunks = materialize(chunks, "line-chunks")
-    kept = chunks.filter("stays").select("hash", "bytes")
-    drop = (chunks.filter("not stays").join(kept.hint("merge"), ["hash", "bytes"], "left_semi")
-            .groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("drop"))
+    pairs = (texts.join(spans.hint("merge"), same).select("doc_id", "version", F.split("text", "\n", -1).alias("lines"), F.explode("spans").alias("s"))
+             .select("doc_id", "version", "s.*", F.array_join(F.slice("lines", F.col("s.start"), F.col("s.n")), "\n").alias("bytes")))
+    pairs = materialize(pairs, "line-pairs")
+    kept = pairs.filter("stays").select("hash", "bytes")
+    drop = (pairs.filter("not stays").join(kept.hint("merge"), ["hash", "bytes"], "left_semi")
+            .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("n") - 1).alias("stop")))).alias("drop"))
             .withColumnsRenamed({"doc_id": "d", "version": "v"}))
-    lines = F.split("text", "\n", -1)
-    inside = lambda i: F.exists("drop", lambda r: (i + 1 >= r["start"]) & (i + 1 < r["start"] + r["n"]))
-    rest = F.array_join(F.filter(lines, lambda _, i: ~inside(i)), "\n")
-    return (texts.join(materialize(drop, "line-drops").hint("merge"), same, "left")
-            .select("doc_id", F.when(F.col("drop").isNull(), F.col("text")).otherwise(rest).alias("text"),
-                    F.coalesce(F.aggregate("drop", F.lit(0), lambda n, r: n + r["n"]), F.lit(0)).alias("lines_removed")))
+    # Pairs that overlap or touch become one run.
+    begins = F.filter("drop", lambda p, i: (i == 0) | (p["start"] > F.get("drop", i - 1)["stop"] + 1))
+    ends = F.filter("drop", lambda p, i: (i == F.size("drop") - 1) | (F.get("drop", i + 1)["start"] > p["stop"] + 1))
+    runs = materialize(drop.select("d", "v", F.zip_with(begins, ends, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop"))).alias("runs")), "line-drops")
+    lined = docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("lines"))
+    # What lies between the runs, each piece from the end of one to the start of the next.
+    after = lambda i: F.when(i == 0, F.lit(1)).otherwise(F.get("runs", i - 1)["stop"] + 1)
+    starts = F.concat(F.transform("runs", lambda r: r["start"]), F.array(F.size("lines") + 1))
+    rest = F.flatten(F.transform(starts, lambda start, i: F.slice("lines", after(i), start - after(i))))
+    return (lined.join(runs.hint("merge"), same, "left")
+            .select("doc_id", F.array_join(F.when(F.col("runs").isNull(), F.col("lines")).otherwise(rest), "\n").alias("text"),
+                    F.coalesce(F.aggregate("runs", F.lit(0), lambda n, r: n + r["stop"] - r["start"] + 1), F.lit(0)).alias("lines_removed")))

@@ -87,12 +87,26 @@ def test_repeated_lines_go_but_for_the_first_copy(spark):
     got = remove_repeated_lines(docs(spark, rows)).collect()
     text = {r["doc_id"]: r["text"] for r in got}
     assert len(got) == len(rows) and text[1] == rows[0][1] and text[3] == own[2] and text[4] is None and text[5] == ""
-    # Single-line chunks stay, and so does what lies before the first common boundary.
-    assert text[2].startswith(own[1].rsplit("\n", 4)[0]) and len(text[2]) < 0.6 * len(rows[1][1])
-    assert len(text[6]) < 0.6 * len(shared)
+    assert text[2] == own[1] and text[6] == ""
     assert remove_repeated_lines(docs(spark, []).limit(0)).count() == 0
 
 
+def test_short_runs_of_lines_go_whole(spark):
+    rng = random.Random(6)
+    line = lambda: words(rng, 6)
+    rows, want = [], {}
+    for n in (1, 2, 3, 4, 8):
+        run = [line() for _ in range(n)]
+        for copy in range(2):
+            before, after = [line(), line()], [line(), line()]
+            rows.append((10 * n + copy, "\n".join(before + run + after)))
+            want[10 * n + copy] = ("\n".join(before + after), n) if copy and n > 1 else (rows[-1][1], 0)
+    a, b, c = line(), line(), line()
+    rows += [(100, f"{a}\n\n{b}\n\n\n{c}"), (101, f"x\n\n\n{a}\n\n{b}\n\n\ny"), (102, "z\nz\nz"), (103, "w\nw\nw\nw")]
+    want |= {100: (rows[-4][1], 0), 101: ("x\n\n\n\n\ny", 3), 102: ("z\nz\nz", 0), 103: ("w\nw", 2)}
+    assert {r["doc_id"]: (r["text"], r["lines_removed"]) for r in remove_repeated_lines(docs(spark, rows)).collect()} == want
+
+
 def test_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(3)
     passage = words(rng, 60)
