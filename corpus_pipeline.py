@@ -16,12 +16,22 @@ from arbory.llm import decontamination, language_id, mixing, simhash, token_file
 from arbory.plans.common import table_path
 from arbory.session import materialize, scratch_path
 
-# The stages join documents to lists of ids that grow with them, so both sides are always shuffled.
+# The stages join documents to lists of keys that grow with them, so both sides are always shuffled.
 
 #: Texts of known languages score 0.38 or more; a lower score means none of them fits.
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash of the whole row: never null, and the same only for equal rows."""
+    return docs.withColumn("row_key", F.xxhash64(*[x for c in docs.columns for x in (F.col(c), F.col(c).isNull())]))
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """Keyed rows as the operators take them, with the key for an id."""
+    return rows.drop("doc_id").withColumnRenamed("row_key", "doc_id")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents in one of the labelled languages; those without a letter or like none of them go."""
     found = language_id.predict_language(docs, language_id.train_profiles(docs))
@@ -30,9 +40,14 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.simhash_groups(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    rows = keyed(docs)
+    groups = simhash.simhash_groups(by_key(rows), shingle_words=3, max_bits=2).withColumnRenamed("doc_id", "row_key")
+    ids = rows.select("row_key", "doc_id").distinct()
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = groups.join(ids.hint("merge"), "row_key").groupBy("component_id").agg(best.alias("best")).select("best.row_key")
+    return (rows.dropDuplicates(["row_key"]).join(materialize(kept, "kept").hint("merge"), "row_key", "left_semi")
+            .select(docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,11 +57,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    taken = mixing.mix_sources(materialize(mixing.measured(docs), "sizes")).filter("taken > 0")
-    times = taken.select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return (docs.join(times.hint("merge"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
-            .select(docs.columns))
+    """Each document as often as the mix of sources takes it; equal rows come out as often as all of them are taken."""
+    rows = keyed(docs)
+    taken = mixing.mix_sources(materialize(mixing.measured(by_key(rows)), "sizes")).filter("taken > 0")
+    times = (taken.groupBy(F.col("doc_id").alias("row_key"))
+             .agg(F.sum((F.col("taken") / F.col("size")).cast("int")).cast("int").alias("times")))
+    return (rows.dropDuplicates(["row_key"]).join(times.hint("merge"), "row_key")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
