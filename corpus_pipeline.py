@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame. ``run`` writes it as
 Parquet to the shared folder and hands what it reads back to the next stage. All stages but
-the last return the columns of the documents table.
+the last return the columns of the documents table. Rows without an id are treated like any other.
 """
 
 from __future__ import annotations
@@ -34,9 +34,10 @@ def by_key(rows: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents in one of the labelled languages; those without a letter or like none of them go."""
-    found = language_id.predict_language(docs, language_id.train_profiles(docs))
+    rows = keyed(docs)
+    found = language_id.predict_language(by_key(rows), language_id.train_profiles(docs))
     known = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id").hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    return rows.join(known.select(F.col("doc_id").alias("row_key")).hint("merge"), "row_key", "left_semi").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,8 +53,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that contain a test item."""
-    found = decontamination.contaminated(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(materialize(found.select("doc_id").distinct(), "leaks").hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    found = decontamination.contaminated(by_key(rows), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    leaks = materialize(found.select(F.col("doc_id").alias("row_key")).distinct(), "leaks")
+    return rows.join(leaks.hint("merge"), "row_key", "left_anti").select(docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -33,3 +33,15 @@ def test_repeated_rows_are_mixed_as_often_as_planned(spark):
     planned = sum(r["taken"] for r in mix_sources(measured(corpus_pipeline.by_key(corpus_pipeline.keyed(table)))).collect())
     got = Counter(r["doc_id"] for r in corpus_pipeline.source_mix(spark, table, "").collect())
     assert 20 * sum(got.values()) == planned and got[1] <= 80 and max(n for i, n in got.items() if i != 1) <= 2
+
+
+def test_rows_without_an_id_are_treated_like_others(spark, scratch):
+    rng = random.Random(3)
+    item, clean, leaking = words(rng, 20), words(rng, 60), words(rng, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    table = documents(spark, [(None, clean, "x"), (None, f"{leaking} {item}", "x"), (None, "12 !?", "x"), (5, words(rng, 60), "x")])
+    texts = lambda found: {r["text"] for r in found.collect()}
+    everything = texts(table)
+    assert texts(corpus_pipeline.known_language(spark, table, scratch)) == everything - {"12 !?"}
+    assert texts(corpus_pipeline.without_benchmark(spark, table, scratch)) == everything - {f"{leaking} {item}"}
+    assert texts(corpus_pipeline.source_mix(spark, table.filter("doc_id is null and n_chars > 9"), scratch)) == {clean, f"{leaking} {item}"}
