@@ -30,6 +30,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements and words of class, id or role that mark an article, or what surrounds one.
 ARTICLE = frozenset("article main".split())
+# Their class often names what else the page has, as in "right-sidebar" or "comments-open".
+WHOLE = ARTICLE | {"html", "body"}
 SURROUNDING = frozenset("nav footer aside form menu dialog button select fieldset".split())
 SURROUNDING_WORDS = frozenset(
     "ad ads advert adverts advertisement advertisements alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
@@ -39,12 +41,16 @@ ARTICLE_WORDS = frozenset("article content story post entry main body text".spli
 
 
 class Block:
-    """One block of text: what it says, its share of linked text and the elements around it."""
+    """One block of text: what it says, its share of linked text and the elements around it.
 
-    __slots__ = ("text", "linked", "around", "score")
+    ``wrappers`` counts the elements around its innermost article whose class speaks against
+    content; it is None outside of articles.
+    """
+
+    __slots__ = ("text", "linked", "around", "wrappers", "score")
 
-    def __init__(self, text: str, linked: float, around: tuple[tuple[int, float], ...]):
-        self.text, self.linked, self.around = text, linked, around
+    def __init__(self, text: str, linked: float, around: tuple[tuple[int, float], ...], wrappers: int | None):
+        self.text, self.linked, self.around, self.wrappers = text, linked, around, wrappers
         self.score = content_score(self)
 
 
@@ -55,16 +61,19 @@ def element_score(tag: str, attributes: str, in_article: bool) -> float:
     score = 4.0 if tag in ARTICLE else 0.0
     if attributes:
         words = {w for value in NAMES.findall(attributes) for w in WORD.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())}
-        if words & SURROUNDING_WORDS:
+        if tag not in WHOLE and words & SURROUNDING_WORDS:
             return -8.0
         if words & ARTICLE_WORDS:
             score += 2.0
     return score
 
 
-def content_score(block: Block) -> float:
-    """Log-odds that a block is content: what is around it, its length and its links."""
-    score = sum(s for _, s in block.around if s < 0) or max([s for _, s in block.around], default=0.0)
+def content_score(block: Block, outweighed: int = 0) -> float:
+    """Log-odds that a block is content: what is around it, its length and its links.
+
+    ``outweighed`` of the wrappers do not count.
+    """
+    score = sum(s for _, s in block.around if s < 0) + 8.0 * outweighed or max([s for _, s in block.around], default=0.0)
     return score + min(2.0, math.log10(len(block.text)) - 1.5) - 3.0 * block.linked
 
 
@@ -79,7 +88,9 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            found.append(Block(text, min(1.0, linked / len(text)), tuple((i, s) for _, i, s in open_elements)))
+            inner = max((k for k, (t, _, _) in enumerate(open_elements) if t in ARTICLE), default=None)
+            wrappers = None if inner is None else sum(s < 0 and t not in SURROUNDING and t != "header" for t, _, s in open_elements[:inner])
+            found.append(Block(text, min(1.0, linked / len(text)), tuple((i, s) for _, i, s in open_elements), wrappers))
         parts.clear()
         linked = 0
 
@@ -110,6 +121,12 @@ def blocks(page: str) -> list[Block]:
                 open_elements.append((tag, serial, element_score(tag, m[4], in_article)))
     parts.append(page[at:])
     end_block()
+    # Wrappers that every article of the page has are its layout; more of them mark comments or related articles.
+    layout = min((b.wrappers for b in found if b.wrappers is not None), default=0)
+    if layout:
+        for b in found:
+            if b.wrappers is not None:
+                b.score = content_score(b, layout)
     return found
 
 

@@ -124,6 +124,15 @@ def test_main_text_of_a_made_up_page():
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="right-sidebar">{}</body>', '<article class="post comments-open">{}</article>', '<main id="share">{}</main>',
+    '<div class="with-sidebar"><article>{}</article><div class="related"><article><p>Another article that is much like this one.</p></article></div></div>',
+    '<main><article>{}</article><div id="comments"><article><p>A reader says that this was a very good article.</p></article></div></main>'])
+def test_classes_of_the_whole_page_do_not_hide_its_text(page):
+    text = "This is the only paragraph of a made-up page, and it has to stay."
+    assert main_text(page.format(f"<p>{text}</p>")) == text
+
+
 def test_secrets_made_up_for_this_test(spark):
     hexes = hashlib.sha256(b"made up").hexdigest()
     rows = [(1, f'été password = "{hexes[:20]}" x'), (2, "token: short api_key=alongenoughvalue"), (3, "AKIA" + "Z9" * 8 + " AKIA12"), (4, None), (5, ""),
