@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbory.llm import (decontamination, language_id, line_dedup, mixing, page_text, secret_scan, simhash, substring_dedup,
-                        token_files, vector_groups)
+from arbory.llm import (decontamination, language_id, line_dedup, mixing, packing, page_text, secret_scan, simhash,
+                        substring_dedup, token_alignment, token_files, vector_groups)
 from arbory.plans.common import table_path
 from arbory.session import materialize, scratch_path
 
@@ -81,3 +81,21 @@ def token_index(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer)
     return token_files.read_token_files(spark.read.parquet(path)).drop("ids")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 4096 ids: the place, size and checksum of every piece."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step_id")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual their links are in all documents."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    blocks = token_alignment.aligned_blocks(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                            os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.transform("groups", lambda g: F.when(g == "", g).otherwise(F.sha2(g, 256)))
+    blocks = materialize(blocks.withColumn("groups", digest), "aligned-blocks")
+    counts = materialize(token_alignment.pair_counts(blocks), "pair-counts")
+    return token_alignment.document_links(blocks, counts).withColumnRenamed("groups", "groups_sha256")
