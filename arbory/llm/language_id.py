@@ -37,12 +37,18 @@ def ngrams(text: str) -> np.ndarray:
     chars = np.concatenate(([GAP], np.where(is_letter, chars, GAP), [GAP]))
     chars = chars[np.concatenate(([True], (chars[1:] != GAP) | (chars[:-1] != GAP)))]
     two = chars[:-1] << 21 | chars[1:]
-    return np.concatenate((chars[chars != GAP], two, two[:-1] << 21 | chars[2:]))
+    inside = chars[1:-1] != GAP
+    return np.concatenate((chars[chars != GAP], two, (two[:-1] << 21 | chars[2:])[inside]))
 
 
 def _pieces(text: str) -> Iterator[str]:
-    for i in range(0, len(text), CHARS_AT_ONCE):
-        yield text[i:i + CHARS_AT_ONCE]
+    """Parts of a long text, cut at blanks."""
+    start = 0
+    while start < len(text):
+        stop = text.find(" ", start + CHARS_AT_ONCE)
+        stop = len(text) if stop < 0 else stop
+        yield text[start:stop]
+        start = stop
 
 
 def counted(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -116,11 +122,10 @@ def predict_language(docs: DataFrame, profiles: dict[str, list[int]], places: in
     Texts that are null or have no letter get ``und`` and a score of zero, as do all
     texts when there is no profile. Other columns are ignored.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = Profiles(profiles, places)
-        for b in batches:
-            found = [model.predict(t) for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "lang_pred": [x[0] for x in found], "score": [x[1] for x in found]})
+        for texts in batches:
+            yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", predicted("text").alias("p")).select("doc_id", "p.lang_pred", "p.score")

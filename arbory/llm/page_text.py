@@ -207,9 +207,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     White space inside a block becomes one space. A null or empty page has an empty text.
     Repeated rows give repeated rows; other columns are ignored.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": [main_text(p) for p in b["html"]]})
+    @F.pandas_udf("string")
+    def texts(pages: pd.Series) -> pd.Series:
+        return pages.map(main_text)
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", F.col("url").cast("string"), "html").mapInPandas(run, f"page_id {kind}, url string, text string")
+    return pages.select("page_id", F.col("url").cast("string"), texts("html").alias("text"))

@@ -113,13 +113,12 @@ def scan(docs: DataFrame, ratio: np.ndarray, least_ratio: float = 1.0) -> DataFr
                 found.append((i, 3, j))
         return found
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for text in b["text"]:
-                known = fixed_spans(text or "")
-                out.append([{"kind": KINDS[k], "start": i, "end": j} for i, k, j in sorted(known + random_spans(text or "", known))])
-            yield pd.DataFrame({"doc_id": b["doc_id"], "spans": out})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, spans array<struct<kind:string,start:long,end:long>>")
+    @F.pandas_udf("array<struct<kind:string,start:long,end:long>>")
+    def found(texts: pd.Series) -> pd.Series:
+        out = []
+        for text in texts:
+            known = fixed_spans(text or "")
+            out.append([{"kind": KINDS[k], "start": i, "end": j} for i, k, j in sorted(known + random_spans(text or "", known))])
+        return pd.Series(out, dtype=object)
+
+    return docs.select("doc_id", found("text").alias("spans"))

@@ -12,7 +12,6 @@ distance is then checked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -55,13 +54,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     space. A text with fewer words than a shingle is one shingle; a null text, or
     one without words, has fingerprint zero.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"],
-                                "fp": np.array([fingerprint(t, shingle_words) for t in b["text"]], np.int64)})
+    @F.pandas_udf("long")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInPandas(
-        run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), printed(F.col("text").cast("binary")).alias("fp"))
 
 
 def _masks(max_bits: int) -> list[int]:

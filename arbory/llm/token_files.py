@@ -17,14 +17,16 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbory.llm.id_coder import pack, unpack
+from arbory.llm.words import portions
 
 FILE_COLUMNS = "shard int, first long, doc_ids array<long>, sizes array<long>, ids binary"
+FILE_FIELDS = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.binary())])
 #: A run ends with the document that brings it to this many ids.
 RUN_IDS = 1 << 22
 #: Characters that are split into words at once.
@@ -94,18 +96,18 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int | None], list[str]]]:
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
     """Ids and texts of a few documents at a time; a null text is an empty one."""
     for b in batches:
-        sizes = b["text"].str.len().fillna(0).cumsum() // CHARS_AT_ONCE
-        for _, some in b.groupby(sizes.to_numpy()):
-            yield [None if pd.isna(i) else int(i) for i in some["doc_id"].tolist()], [t or "" for t in some["text"]]
+        doc_ids = b.column("doc_id").to_pylist()
+        for first, texts in portions(b.column("text").to_pylist(), CHARS_AT_ONCE):
+            yield doc_ids[first:first + len(texts)], texts
 
 
-def _run_of_documents(shard: int, first: int, doc_ids: list[int | None], coded: list[bytes]) -> pd.DataFrame:
+def _run_of_documents(shard: int, first: int, doc_ids: list[int | None], coded: list[bytes]) -> pa.RecordBatch:
     """One row of a token file."""
-    return pd.DataFrame({"shard": [shard], "first": [first], "doc_ids": [doc_ids], "sizes": [[len(c) // 4 for c in coded]],
-                         "ids": [pack(np.frombuffer(b"".join(coded), "<u4"))]})
+    row = shard, first, doc_ids, [len(c) // 4 for c in coded], pack(np.frombuffer(b"".join(coded), "<u4"))
+    return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, FILE_FIELDS)], schema=FILE_FIELDS)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> None:
@@ -117,7 +119,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, first = _encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         doc_ids, coded, held = [], [], 0
         for some_ids, texts in _portions(batches):
@@ -131,8 +133,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         if doc_ids:
             yield _run_of_documents(shard, first, doc_ids, coded)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(run, FILE_COLUMNS).write.parquet(path)
+    ordered = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id", F.xxhash64("text"))
+               .sortWithinPartitions("doc_id", F.xxhash64("text"), "text"))
+    ordered.mapInArrow(run, FILE_COLUMNS).write.parquet(path)
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
@@ -141,13 +144,14 @@ def read_token_files(files: DataFrame) -> DataFrame:
     ``start`` counts the ids of all documents before this one; ``ids`` holds little-endian
     unsigned 32-bit numbers. Damaged blocks raise an error.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for start, doc_ids, sizes, packed in zip(b["start"], b["doc_ids"], b["sizes"], b["ids"]):
-                raw, ends = unpack(packed).astype("<u4").tobytes(), np.cumsum(sizes)
+            for start, doc_ids, sizes, packed in zip(*(b.column(c) for c in ("start", "doc_ids", "sizes", "ids"))):
+                sizes = sizes.values.to_numpy()
+                raw, ends = unpack(packed.as_py()).astype("<u4").tobytes(), np.cumsum(sizes)
                 ids = [raw[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), sizes.tolist())]
-                yield pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "start": start + ends - sizes, "n_tokens": sizes,
-                                    "ids_crc32": [zlib.crc32(i) for i in ids], "ids": ids})
+                columns = [doc_ids.values, pa.array(start.as_py() + ends - sizes), pa.array(sizes), pa.array([zlib.crc32(i) for i in ids], pa.int64()), pa.array(ids, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda n, s: n + s)
     shards = files.groupBy("shard").agg(F.sum(size).alias("n"))
@@ -155,4 +159,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row for each shard, so always small.
     offsets = F.broadcast(shards.select("shard", F.coalesce(before, F.lit(0)).alias("offset")))
     return (files.join(offsets, "shard").select((F.col("offset") + F.col("first")).alias("start"), "doc_ids", "sizes", "ids")
-            .mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary"))
+            .mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary"))

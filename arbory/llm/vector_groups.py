@@ -137,7 +137,7 @@ def vector_groups(vectors: DataFrame, least_cosine: float = 0.9, probes: int = 1
 
     ``n_links`` counts the other vectors found at a cosine of at least ``least_cosine``,
     ``component_id`` is the smallest ``vec_id`` reachable over such links. Vectors that are
-    null, empty or zero, or that hold null or non-finite numbers, link with nothing, and
+    null, empty or zero, that hold null or non-finite numbers or have no id, link with nothing, and
     vectors of different lengths never link. Equal vectors are compared once. Other
     columns are ignored.
 
@@ -148,7 +148,7 @@ def vector_groups(vectors: DataFrame, least_cosine: float = 0.9, probes: int = 1
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = F.coalesce(finite & F.exists("embedding", lambda v: v != 0), F.lit(False))
+    usable = F.coalesce(finite & F.exists("embedding", lambda v: v != 0) & F.col("vec_id").isNotNull(), F.lit(False))
     good = rows.filter(usable)
     distinct = materialize(good.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     total, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()

@@ -22,13 +22,13 @@ def words_of(text: str) -> list[str]:
     return CUT.split(text) if UNEVEN.search(text) else text.split(" ")
 
 
-def portions(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
+def portions(texts: list[str | None], most_chars: int = CHARS_AT_ONCE) -> Iterator[tuple[int, list[str]]]:
     """A few texts at a time, each time with the place of the first; a null text is an empty one."""
     first, held, size = 0, [], 0
     for text in texts:
         held.append(text or "")
         size += len(held[-1])
-        if size >= CHARS_AT_ONCE:
+        if size >= most_chars:
             yield first, held
             first, held, size = first + len(held), [], 0
     if held:
