@@ -15,7 +15,7 @@ from arbory.plans.common import table_path
 from arbory.session import is_folder, scratch_path
 from arbory.streaming.lineage import current_lineage, follow_records, record_stream, run_edit_stream, run_record_stream
 from arbory.streaming.tail import run_tail
-from arbory.streaming.transitions import current_child_sets, run_transition_stream
+from arbory.streaming.transitions import OUTPUT_NAMES, current_child_sets, follow_hierarchy, live_records, run_transition_stream
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
@@ -49,14 +49,14 @@ def publish_lineage_records(spark: SparkSession, tables_dir: str, job_dir: str |
     source, name = _source(spark, tables_dir, "edge_records")
     store = follow_records(record_stream(spark, source, name), job_dir or scratch_path(spark, "publish_lineage_records"),
                            destination)
-    return latest_by_key(store.read_all(destination), ["key"], ["batch_id"], ["value"]).select("key", "value")
+    return latest_by_key(store.read_log(destination), ["key"], ["batch_id"], ["value"]).select("key", "value")
 
 
 def stream_parent_transitions(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Real moves emitted as edits stream in."""
     source, name = _source(spark, tables_dir, "edge_edits")
     store = run_transition_stream(spark, source, job_dir or scratch_path(spark, "stream_parent_transitions"), name)
-    return store.read_all("transitions").drop("batch_id")
+    return store.read_log("transitions").drop("batch_id")
 
 
 def stream_child_sets(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
@@ -66,6 +66,15 @@ def stream_child_sets(spark: SparkSession, tables_dir: str, job_dir: str | None
     return current_child_sets(store)
 
 
+def run_live_hierarchy(spark: SparkSession, tables_dir: str, job_dir: str | None = None,
+                       names: tuple[str, str, str, str] = OUTPUT_NAMES) -> DataFrame:
+    """Raw edit records in; transitions, child events, child sets and lineages out, all kept current by one job.
+    Returns what a reader finds under the four ``names``: ``output, key, value``."""
+    source, name = _source(spark, tables_dir, "edge_records")
+    store = follow_hierarchy(record_stream(spark, source, name), job_dir or scratch_path(spark, "run_live_hierarchy"), names)
+    return live_records(store, names)
+
+
 def tail_lineage(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every record of the lineage changelog delivered once."""
     source, name = _source(spark, tables_dir, "lineage_log")

@@ -1,10 +1,8 @@
 """Streaming lineage maintenance.
 
-Edits are read as a stream and every micro-batch is applied with
-incremental maintenance (:func:`arbory.operators.incremental.
-apply_edge_changes`). The state is a node table and a lineage table per
-committed batch; each batch also publishes its changed rows and its rejected
-records. A record at or below its child's stored seq moves nothing, though
+Edits are read as a stream, and every micro-batch is applied to a stored hierarchy
+(:mod:`arbory.streaming.maintained`) at the cost of what it changes. Each batch also publishes its changed rows and
+its rejected records. A record at or below its child's stored seq moves nothing, though
 the parent it names still becomes a node, so the drained result equals the
 batch build whatever the batch boundaries.
 """
@@ -16,19 +14,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbory.operators.incremental import LINEAGE_COLS, apply_edge_changes
+from arbory.operators.incremental import LINEAGE_COLS
 from arbory.schemas import EDGE_EDITS, EDGE_RECORDS
 from arbory.sources import records as record_source
 from arbory.sources.edits import edge_rejects, kept_edges
-from arbory.streaming.state import VersionedStore
-
-NODES_SCHEMA = "id string, parent_id string, seq bigint"
-RESOLVED_SCHEMA = ("id string, lineage array<string>, depth int, status string, "
-                   "cycle_id string, on_cycle boolean")
-
-
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+from arbory.streaming.maintained import NODES, PATHS, apply_edits
+from arbory.streaming.state import LayeredStore
 
 
 def lineage_records(lineage: DataFrame) -> DataFrame:
@@ -37,35 +28,18 @@ def lineage_records(lineage: DataFrame) -> DataFrame:
     return lineage.select(F.col("id").cast("binary").alias("key"), F.to_json("lineage").cast("binary").alias("value"))
 
 
-def apply_batch(store: VersionedStore, batch_id: int, kept: DataFrame, publish_to: str | None = None) -> None:
-    """Apply kept edges as batch ``batch_id`` on top of the newest
-    committed state and commit the result. Changed nodes are also appended to
-    the store's table ``publish_to`` as queue records."""
-    spark = store.spark
-    prev = store.latest_before(batch_id)
-    if prev is None:
-        nodes, lineage = _empty(spark, NODES_SCHEMA), _empty(spark, RESOLVED_SCHEMA)
-    else:
-        nodes, lineage = store.read("nodes", prev), store.read("lineage", prev)
-    upd = apply_edge_changes(nodes, lineage, kept)
-    changes = store.write("changes", batch_id, upd.changes.select(*LINEAGE_COLS))
-    if publish_to:
-        store.write(publish_to, batch_id, lineage_records(changes))
-    store.write("nodes", batch_id, upd.nodes)
-    store.write("lineage", batch_id, upd.lineage)
-    store.commit(batch_id)
-
-
-def current_lineage(store: VersionedStore) -> DataFrame:
+def lineage_store(spark: SparkSession, root: str) -> LayeredStore:
+    """The state of a lineage stream."""
+    return LayeredStore(spark, f"{root}/state", {"nodes": NODES, "paths": PATHS})
+
+
+def current_lineage(store: LayeredStore) -> DataFrame:
     """The lineage table of the newest committed batch."""
-    latest = store.latest_before()
-    if latest is None:
-        return _empty(store.spark, RESOLVED_SCHEMA).select(*LINEAGE_COLS)
-    return store.read("lineage", latest).select(*LINEAGE_COLS)
+    return store.read("nodes").select(*LINEAGE_COLS)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         trigger: dict | None = None) -> None:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                trigger: dict | None = None) -> None:
     """Run until the stream is drained, or until stopped where ``trigger``
     says so, as in ``{"processingTime": "10 seconds"}``."""
     q = (stream.writeStream.foreachBatch(handler)
@@ -93,12 +67,12 @@ def edit_stream(spark: SparkSession, source: str, glob: str | None = None,
 
 
 def run_edit_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                    max_files: int | None = None) -> VersionedStore:
+                    max_files: int | None = None) -> LayeredStore:
     """Drain the edit files at ``source`` into the store at ``root``."""
     return follow_edits(edit_stream(spark, source, glob, max_files), root)
 
 
-def follow_edits(edits: DataFrame, root: str, trigger: dict | None = None) -> VersionedStore:
+def follow_edits(edits: DataFrame, root: str, trigger: dict | None = None) -> LayeredStore:
     """Keep the lineage store at ``root`` current from any stream of edits
     (``seq, child_id, parent_id``).
 
@@ -106,16 +80,18 @@ def follow_edits(edits: DataFrame, root: str, trigger: dict | None = None) -> Ve
     last committed batch. ``trigger`` is that of ``DataStreamWriter``; by
     default the call ends once the stream is drained.
     """
-    spark = edits.sparkSession
-    store = VersionedStore(spark, f"{root}/state")
+    store = lineage_store(edits.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not store.begin(batch_id):
+            return
         records = batch.dropDuplicates(["seq"])
-        store.write("rejects", batch_id, edge_rejects(records))
-        apply_batch(store, batch_id, kept_edges(records))
+        store.log("rejects", edge_rejects(records))
+        store.log("changes", apply_edits(store, kept_edges(records)))
+        store.commit()
 
-    _run(edits, handle, f"{root}/checkpoint", trigger)
-    return store
+    run_batches(edits, handle, f"{root}/checkpoint", trigger)
+    return store.refresh()
 
 
 def record_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -124,26 +100,34 @@ def record_stream(spark: SparkSession, source: str, glob: str | None = None,
     return file_stream(spark, EDGE_RECORDS, source, glob, max_files)
 
 
+def edits_of_records(store: LayeredStore, batch: DataFrame) -> DataFrame:
+    """Kept edits of a batch of raw queue records, in order of their offsets; unreadable records go to the log ``quarantine``."""
+    fresh = batch.dropDuplicates(["topic", "partition", "offset"])
+    store.log("quarantine", record_source.quarantine(fresh))
+    return kept_edges(record_source.records_as_edges(record_source.decode_records(fresh)))
+
+
 def run_record_stream(spark: SparkSession, source: str, root: str, glob: str | None = None,
-                      max_files: int | None = None) -> VersionedStore:
+                      max_files: int | None = None) -> LayeredStore:
     """Drain the record files at ``source`` into the store at ``root``."""
     return follow_records(record_stream(spark, source, glob, max_files), root)
 
 
 def follow_records(records: DataFrame, root: str, publish_to: str | None = None,
-                   trigger: dict | None = None) -> VersionedStore:
+                   trigger: dict | None = None) -> LayeredStore:
     """Like :func:`follow_edits` for any stream of raw queue records, such as
     one read from a message queue: unreadable records are quarantined per
     batch, the rest applied by offset. Each batch's changed nodes are appended
-    to the store's table ``publish_to`` as queue records."""
-    spark = records.sparkSession
-    store = VersionedStore(spark, f"{root}/state")
+    to the store's log ``publish_to`` as queue records."""
+    store = lineage_store(records.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["topic", "partition", "offset"])
-        store.write("quarantine", batch_id, record_source.quarantine(fresh))
-        edges = record_source.records_as_edges(record_source.decode_records(fresh))
-        apply_batch(store, batch_id, kept_edges(edges), publish_to)
-
-    _run(records, handle, f"{root}/checkpoint", trigger)
-    return store
+        if not store.begin(batch_id):
+            return
+        changes = store.log("changes", apply_edits(store, edits_of_records(store, batch)))
+        if publish_to:
+            store.log(publish_to, lineage_records(changes))
+        store.commit()
+
+    run_batches(records, handle, f"{root}/checkpoint", trigger)
+    return store.refresh()

@@ -48,12 +48,12 @@ def test_stream_lineage_equals_batch_across_restart(spark, small_dir, scratch):
     run_edit_stream(spark, src, root, max_files=1)
     stage(names, src, 5)
     store = run_edit_stream(spark, src, root, max_files=1)
-    assert len(store.committed()) == 5
+    assert store.batch_id == 4
     rows = pq.read_table(path).to_pylist()
     want = model.lineage(model.kept({(r["seq"], r["child_id"], r["parent_id"]) for r in rows}))
     got = {r.id: (r.lineage, r.status) for r in current_lineage(store).collect()}
     assert got == want
-    changes = store.read_all("changes").collect()
+    changes = store.read_log("changes").collect()
     last = {}
     for r in sorted(changes, key=lambda r: r.batch_id):
         last[r.id] = (r.lineage, r.status)
@@ -76,7 +76,7 @@ def test_stream_lineage_replay_is_harmless(spark, small_dir, scratch):
     rows = pq.read_table(path).to_pylist()
     want = model.lineage(model.kept({(r["seq"], r["child_id"], r["parent_id"]) for r in rows}))
     assert {r.id: (r.lineage, r.status) for r in current_lineage(store).collect()} == want
-    assert store.read("changes", store.latest_before()).count() == 0
+    assert store.read_log("changes", after=store.batch_id - 1).count() == 0
 
 
 def test_stream_transitions_and_child_sets(spark, small_dir, scratch):
@@ -89,7 +89,7 @@ def test_stream_transitions_and_child_sets(spark, small_dir, scratch):
     store = run_transition_stream(spark, src, root, max_files=1)
     rows = pq.read_table(path).to_pylist()
     kept = model.kept({(r["seq"], r["child_id"], r["parent_id"]) for r in rows})
-    got = sorted(tuple(r) for r in store.read_all("transitions").drop("batch_id").collect())
+    got = sorted(tuple(r) for r in store.read_log("transitions").drop("batch_id").collect())
     assert got == sorted(model.parent_transitions(kept))
     got = {r.parent_id: r.children for r in current_child_sets(store).collect()}
     assert got == model.child_sets(kept)
