@@ -204,3 +204,31 @@ def value_rollup(lineage: DataFrame, amounts: DataFrame) -> DataFrame:
             .groupBy(F.col("to").alias("id"))
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"),
                  F.coalesce(F.sum("value"), F.lit(0.0)).alias("value")))
+
+
+def inherited_values(lineage: DataFrame, values: DataFrame) -> DataFrame:
+    """Each node's own value, or else that of the nearest node above it that has one: ``id, value, source_id``.
+
+    ``lineage``: ``id, lineage``; ``values``: ``id, value``, at most one row per id. A node on or below a cycle has only its
+    own. Both columns are null where there is no value.
+    """
+    above = F.array_append(F.coalesce("lineage", F.array().cast("array<string>")), F.col("id"))
+    values = values.select(F.col("id").alias("source_id"), "value")
+    routes = lineage.select("id", F.posexplode(above).alias("place", "at"))
+    found = (lookup_join(routes, values, "at", "source_id").groupBy(F.col("id").alias("of"))
+             .agg(F.max(F.struct("place", "value", "source_id")).alias("nearest")))
+    return (lineage.join(found, F.col("id") == F.col("of"), "left")
+            .select("id", F.col("nearest.value").alias("value"), F.col("nearest.source_id").alias("source_id")))
+
+
+def distinct_members(lineage: DataFrame, members: DataFrame) -> DataFrame:
+    """``id, n``: how many distinct members each node has, its own and those of all nodes below it.
+
+    ``lineage``: ``id, lineage``; ``members``: ``id, member``, repeats allowed. Members of unknown ids and null members count
+    for nobody, those of a node on or below a cycle for it alone. Repeats are dropped before members meet the paths.
+    """
+    own = members.dropna().distinct().withColumnRenamed("id", "m_id")
+    up = F.array_append(F.coalesce("lineage", F.array().cast("array<string>")), F.col("id"))
+    reached = (own.join(lineage, F.col("m_id") == F.col("id")).select("member", F.explode(up).alias("of"))
+               .filter(F.col("of") != F.lit(UNDEFINED)).distinct().groupBy("of").agg(F.count(F.lit(1)).alias("n")))
+    return lineage.join(reached, F.col("id") == F.col("of"), "left").select("id", F.coalesce("n", F.lit(0)).alias("n"))

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbory.constants import ROOT
+from arbory.sources.edits import reject_reason
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   values: Sequence[str]) -> DataFrame:
@@ -45,3 +48,22 @@ def upsert(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """``stored`` with every row whose key occurs in ``updates`` replaced."""
     kept = stored.join(updates.select(F.col(key).alias("_k")), F.col(key) == F.col("_k"), "left_anti")
     return kept.unionByName(updates.select(*stored.columns))
+
+
+def trimmed_edges(records: DataFrame, bound: int) -> DataFrame:
+    """The kept edits that any read at or after ``bound`` needs, as stored: every later one and, of the others, the last of each child, the
+    last of each child that names another node, and the last that names each parent.
+
+    ``records``: ``seq, child_id, parent_id, edited_at``, copies allowed.
+    """
+    row = F.struct("seq", "child_id", "parent_id", "edited_at")
+    valid = records.filter(reject_reason(F.col("child_id"), F.col("parent_id")).isNull()).select(row.alias("r"))
+    parent = F.coalesce("r.parent_id", F.lit(ROOT))
+    is_self = parent == F.col("r.child_id")
+    # Which of its three roles a record can have; the last one in each is kept.
+    roles = F.array(F.struct(F.lit("child").alias("role"), F.col("r.child_id").alias("of")),
+                    F.when(~is_self, F.struct(F.lit("moved").alias("role"), F.col("r.child_id").alias("of"))),
+                    F.when(~is_self, F.struct(F.lit("parent").alias("role"), parent.alias("of"))))
+    early = valid.filter(F.col("r.seq") <= F.lit(bound)).select("r", F.explode(roles).alias("k")).filter(F.col("k").isNotNull())
+    needed = early.groupBy("k").agg(F.max("r").alias("r")).select("r")
+    return needed.unionByName(valid.filter(F.col("r.seq") > F.lit(bound))).distinct().select("r.*")
