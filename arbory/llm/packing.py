@@ -129,7 +129,7 @@ def _encoder(path: str) -> WordMemory:
         found.update(zip(others, cut(one_by_one.ids, ends)))
         return [found[w] for w in words]
 
-    return WordMemory(learn, plain_words)
+    return WordMemory(learn, plain_words, most_chars=12_000_000)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, largest: int = 4096, smallest: int = 256) -> DataFrame:
