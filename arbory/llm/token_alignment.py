@@ -8,8 +8,10 @@ are sums over blocks, and only a block's own pairs travel back to its documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,31 +22,38 @@ from pyspark.sql import functions as F
 from arbory.llm.words import WordMemory, portions
 
 #: Links of the documents of one block.
-BLOCK_LINKS = 1 << 21
+BLOCK_LINKS = 1 << 20
 BLOCKS = ("block long, doc_ids array<long>, sizes array<array<long>>, groups array<string>, pairs array<long>, "
           "holding array<long>, found binary, times binary")
 
 
-def align(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
-    """Groups of ids that cover the same bytes, and the linked pairs; sizes are bytes for each token, with equal sums."""
-    a_ends, b_ends = np.cumsum(a_sizes).tolist(), np.cumsum(b_sizes).tolist()
-    a_at, b_at = {end: i for i, end in enumerate(a_ends, 1)}, {end: i for i, end in enumerate(b_ends, 1)}
-    groups, links, i, j = [], [], 0, 0
+def align(a: Sequence[int], a_ends: list[int], b: Sequence[int], b_ends: list[int]) -> Iterator[tuple[int, Sequence[int], Sequence[int], list[tuple[int, int]]]]:
+    """Groups of ids that cover the same bytes: where the group ends, its ids of both kinds and their links.
+
+    ``a_ends`` and ``b_ends`` say where each token ends; the last ends must be equal.
+    """
+    a_at, b_at = dict(zip(a_ends, range(1, len(a) + 1))), dict(zip(b_ends, range(1, len(b) + 1)))
+    i = j = 0
     for end in sorted(a_at.keys() & b_at.keys()):
         a_stop, b_stop = a_at[end], b_at[end]
-        groups.append((a[i:a_stop], b[j:b_stop]))
+        x, y = a[i:a_stop], b[j:b_stop]
+        if a_stop == i + 1 and b_stop == j + 1:
+            links = [(a[i], b[j])]
+            i, j = a_stop, b_stop
+        else:
+            links = []
         while i < a_stop:
             links.append((a[i], b[j]))
             # Inside a group no two ends are equal, so one token always goes on.
-            i, j = (i + (a_ends[i] <= b_ends[j]), j + (b_ends[j] <= a_ends[i]))
-    return groups, links
+            i, j = i + (a_ends[i] <= b_ends[j]), j + (b_ends[j] <= a_ends[i])
+        yield end, x, y, links
 
 
 class Aligner:
     """Aligns words, each with a blank before it, with a byte-level and a sentence-piece tokenizer.
 
     A word gives its groups as text, its links as 64-bit numbers (the first id in the upper half) and
-    the sizes ``n_a, n_b, n_groups``; a word that does not come back from its tokens gives none of them.
+    its number of first ids; an empty word, or one that does not come back from its tokens, gives None.
     """
 
     def __init__(self, byte_level_path: str, pieces_path: str):
@@ -57,33 +66,49 @@ class Aligner:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.one_bytes = {i: bytes(byte_of.get(c, 0) for c in token) for token, i in self.one.get_vocab(with_added_tokens=False).items()}
+        self.one_bytes = [b""] * self.one.get_vocab_size()
+        for token, i in self.one.get_vocab(with_added_tokens=False).items():
+            self.one_bytes[i] = bytes(byte_of.get(c, 0) for c in token)
         self.two_bytes = [bytes([int(p[3:5], 16)]) if self.two.is_byte(i) else p.replace("▁", " ").encode()
                           for i, p in enumerate(map(self.two.id_to_piece, range(self.two.get_piece_size())))]
-
-    def __call__(self, words: list[str]) -> list[tuple[str, bytes, bytes] | None]:
-        coded = self.one.encode([" " + w for w in words], is_pretokenized=True, add_special_tokens=False)
-        ends = np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(words)), "right").tolist()
-        ids = coded.ids
-        return [self.word(w, ids[i:j], b) for w, i, j, b in zip(words, [0, *ends], ends, self.two.encode(words, num_threads=1))]
-
-    def word(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes, bytes] | None:
-        raw = b" " + word.encode()
-        a_bytes, b_bytes = [self.one_bytes[i] for i in a], [self.two_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == raw:
-            return None
-        if len(a) == 1 or len(b) == 1:
-            groups, links = [(a, b)], [(i, j) for i in a for j in b]
-        else:
-            groups, links = align(a, list(map(len, a_bytes)), b, list(map(len, b_bytes)))
-        text = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
-        return text, np.array([i << 32 | j for i, j in links], np.int64).tobytes(), np.array([len(a), len(b), len(groups)], np.int64).tobytes()
+        self.one_sizes, self.two_sizes = (np.array(list(map(len, x))) for x in (self.one_bytes, self.two_bytes))
+
+    def __call__(self, words: list[str]) -> list[tuple[str, bytes, int] | None]:
+        found: dict[str, tuple[str, bytes, int]] = {}
+        coded = [(w, len(w.encode()) + 1, ids) for w, ids in zip(words, self.two.encode(words, num_threads=1)) if w]
+        coded = [(w, n, ids) for w, n, ids in coded if sum([len(self.two_bytes[i]) for i in ids]) == n]
+        if coded:
+            # All words are aligned in one go, as a text of which each word's end is an end of both kinds.
+            text = " " + " ".join([w for w, _, _ in coded])
+            a = self.one.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            b = list(chain.from_iterable([ids for _, _, ids in coded]))
+            if b"".join([self.one_bytes[i] for i in a]) == b"".join([self.two_bytes[i] for i in b]) == text.encode():
+                found = self.results([w for w, _, _ in coded], list(accumulate([n for _, n, _ in coded])), a, b)
+            elif len(words) > 1:
+                return [self([w])[0] for w in words]
+        return [found.get(w) for w in words]
+
+    def results(self, words: list[str], ends: list[int], a: list[int], b: list[int]) -> dict[str, tuple[str, bytes, int]]:
+        a_ends, b_ends = np.cumsum(self.one_sizes[a]).tolist(), np.cumsum(self.two_sizes[b]).tolist()
+        found, word, groups, linked, n_a = {}, 0, [], [], 0
+        for end, x, y, links in align(a, a_ends, b, b_ends):
+            if len(links) == 1:
+                groups.append(f"{x[0]}|{y[0]}")
+                linked.append(x[0] << 32 | y[0])
+            else:
+                groups.append(",".join(map(str, x)) + "|" + ",".join(map(str, y)))
+                linked += [i << 32 | j for i, j in links]
+            n_a += len(x)
+            if end == ends[word]:
+                found[words[word]] = ";".join(groups), array("q", linked).tobytes(), n_a
+                word, groups, linked, n_a = word + 1, [], [], 0
+        return found
 
 
 @cache
 def _aligner(byte_level_path: str, pieces_path: str) -> WordMemory:
     """One for each worker, so that tasks after the first know its words."""
-    return WordMemory(Aligner(byte_level_path, pieces_path), most_chars=2_000_000)
+    return WordMemory(Aligner(byte_level_path, pieces_path), most_chars=5_000_000)
 
 
 def aligned_blocks(docs: DataFrame, byte_level_path: str, pieces_path: str) -> DataFrame:
@@ -112,11 +137,13 @@ def aligned_blocks(docs: DataFrame, byte_level_path: str, pieces_path: str) -> D
             for first, texts in portions(b.column("text").to_pylist()):
                 for doc_id, text, words in zip(ids[first:], texts, memory.found(texts)):
                     whole = text and None not in words
-                    group, link, size = zip(*words) if whole else ((), (), ())
+                    group, link, n_a = zip(*words) if whole else ((), (), ())
                     doc_ids.append(doc_id)
                     groups.append(";".join(group))
                     links.append(np.frombuffer(b"".join(link), np.int64))
-                    sizes.append(np.frombuffer(b"".join(size), np.int64).reshape(-1, 3).sum(axis=0).tolist())
+                    # A group of m and n ids has m + n - 1 links.
+                    n_groups = groups[-1].count("|")
+                    sizes.append([sum(n_a), len(links[-1]) + n_groups - sum(n_a), n_groups])
                     held += len(links[-1])
                     if held >= BLOCK_LINKS:
                         yield finished()

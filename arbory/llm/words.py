@@ -6,6 +6,7 @@ before a single blank with what follows it. A text's tokens are therefore those
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Callable, Iterator
 from typing import Any
@@ -53,7 +54,12 @@ class WordMemory:
         if self.chars + size > self.most_chars:
             self.known = {w: self.known[w] for w in words if w in self.known}
             self.chars = sum(map(len, self.known))
-        self.known.update(zip(new, self.learn(new), strict=True))
+        # What is learned holds no cycles, and looking for them would take longer than learning.
+        gc.disable()
+        try:
+            self.known.update(zip(new, self.learn(new), strict=True))
+        finally:
+            gc.enable()
         self.chars += size
         for one in split:
             yield list(map(self.known.__getitem__, one))

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,11 +92,11 @@ def test_groups_and_links_of_random_cuts():
     for _ in range(300):
         n = rng.randrange(1, 20)
         a, b = cut(n), cut(n)
-        groups, links = align([*range(len(a))], a, [*range(len(b))], b)
-        assert sorted(links) == overlaps(a, b)
-        assert [i for x, _ in groups for i in x] == [*range(len(a))] and [j for _, y in groups for j in y] == [*range(len(b))]
-        ends = lambda sizes: {sum(sizes[:i + 1]) for i in range(len(sizes))}
-        assert len(groups) == len(ends(a) & ends(b)) and all(sum(a[i] for i in x) == sum(b[j] for j in y) for x, y in groups)
+        ends = [[*accumulate(x)] for x in (a, b)]
+        groups = list(align([*range(len(a))], ends[0], [*range(len(b))], ends[1]))
+        assert [x for *_, links in groups for x in links] == overlaps(a, b)
+        assert [i for _, x, _, _ in groups for i in x] == [*range(len(a))] and [j for _, _, y, _ in groups for j in y] == [*range(len(b))]
+        assert [end for end, *_ in groups] == sorted({*ends[0]} & {*ends[1]})
 
 
 def test_links_of_documents_by_trying_all_tokens(spark):
