@@ -103,12 +103,24 @@ def repeated_passages(docs: DataFrame, average: int = 32, most: int = 1024, leas
             .filter(F.col("stop") - F.col("start") >= least_bytes).select("doc_id", "start", "stop", "stays"))
 
 
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, own_id``, where rows that share an id but not the text have a hash of both as ``doc_id``."""
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    of_text = F.xxhash64("text")
+    shared = materialize(rows.groupBy("doc_id").agg(F.min(of_text).alias("least"), F.max(of_text).alias("most")).filter("least <> most")
+                         .select(F.col("doc_id").alias("shared_id")), "shared-ids")
+    return rows.join(shared, F.col("doc_id") == F.col("shared_id"), "left").select(
+        F.when(F.col("shared_id").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text")).alias("doc_id"), "text", F.col("doc_id").alias("own_id"))
+
+
 def remove_repeated_passages(docs: DataFrame, **settings: int) -> DataFrame:
     """``doc_id, text, removed_bytes, passages`` for the documents that hold a repeated passage.
 
     ``text`` is what remains after later copies are cut out; ``passages`` are the spans found,
-    those that stay included. Documents that share nothing are not returned.
+    those that stay included. Documents that share nothing are not returned. Rows that share an id but not the text
+    are documents of their own.
     """
+    docs = _one_text_per_id(docs)
     spans = materialize(repeated_passages(docs, **settings), "passages")
     per_doc = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "stays"))).alias("passages"))
     cut = F.filter("passages", lambda p: ~p["stays"])
@@ -117,6 +129,6 @@ def remove_repeated_passages(docs: DataFrame, **settings: int) -> DataFrame:
     ends = F.concat("cut", F.array(F.struct(F.octet_length("text").alias("start"), F.octet_length("text").alias("stop"), F.lit(False).alias("stays"))))
     raw = F.col("text").cast("binary")
     keep = F.transform(F.transform(ends, piece), lambda s: F.substring(raw, s["start"] + 1, s["stop"] - s["start"]).cast("string"))
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(per_doc.hint("merge"), "doc_id").withColumn("cut", cut)
-            .select("doc_id", F.array_join(keep, "").alias("text"),
+    return (docs.join(per_doc.hint("merge"), "doc_id").withColumn("cut", cut)
+            .select(F.col("own_id").alias("doc_id"), F.array_join(keep, "").alias("text"),
                     F.aggregate("cut", F.lit(0), lambda n, s: n + s["stop"] - s["start"]).alias("removed_bytes"), "passages"))

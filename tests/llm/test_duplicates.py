@@ -125,6 +125,16 @@ def test_passages_are_found_wherever_they_stand(spark):
     assert remove_repeated_passages(docs(spark, []).limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    rng = random.Random(7)
+    passage, own = words(rng, 60), [words(rng, 80) for _ in range(3)]
+    rows = [(1, f"{own[0]} {passage}"), (5, f"{own[1]} {passage}"), (5, own[2]), (5, own[2])]
+    got = remove_repeated_passages(docs(spark, rows)).collect()
+    whole = " ".join(r["text"] for r in got)
+    assert sorted(r["doc_id"] for r in got) == [1, 5]
+    assert own[0][:300] in whole and own[1][:300] in whole and sum(passage[200:300] in r["text"] for r in got) == 1
+
+
 def test_vector_groups_against_all_pairs(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(300, 16))
