@@ -12,10 +12,13 @@ from arbory.constants import ROOT, UNDEFINED
 from arbory.functions.columns import lineage_path
 from arbory.functions.text import normalize_id
 from arbory.operators import analysis, children, transitions
+from arbory.operators.acyclic import cycle_closing_edits
 from arbory.operators.changelog import latest_by_key
 from arbory.operators.lineage import extend_lineage as extend_step
 from arbory.operators.lineage import lineage_seeds as seeds_of
+from arbory.operators.lineage import node_table, resolve_lineage
 from arbory.plans.common import EditLog, table_path, write_table
+from arbory.session import materialize
 from arbory.sources import edits as edit_source
 from arbory.sources.named import publish_named, read_named
 
@@ -191,6 +194,20 @@ def lineage_ignoring_null_parents(spark: SparkSession, tables_dir: str) -> DataF
     return build_lineage(spark, tables_dir, null_parent="ignore")
 
 
+def lineage_refusing_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lineage job where no edit may put a node under itself: such an edit is
+    refused, its child keeps the parent it had, and no lineage is ever cyclic.
+    Refused edits are written with a warning as their reason."""
+    log = EditLog(spark, tables_dir)
+    out = log.output("lineage_refusing_cycles")
+    kept = materialize(log.kept, "kept-edits")
+    warning = F.concat("child_id", F.lit(" would stand under itself below "), "parent_id")
+    refused = write_table(cycle_closing_edits(kept).withColumn("reason", warning), f"{out}/refused")
+    accepted = kept.join(refused, ["seq", "child_id", "parent_id"], "left_anti")
+    resolved = resolve_lineage(materialize(node_table(accepted), "nodes"))
+    return write_table(resolved.select("id", "lineage", "depth", "status"), f"{out}/lineage")
+
+
 def late_edit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Children whose current parent was set by an edit that arrived late and
     overrode one made after it."""
