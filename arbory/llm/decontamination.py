@@ -10,6 +10,8 @@ containment of the shingles' text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,21 +23,22 @@ MINIMA = 16
 ENOUGH = 6
 
 
-def _words(text: str):
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
-
+def _worded(texts: DataFrame, key: str) -> DataFrame:
+    """``entry, words``: the lower-case runs of letters and digits of each text that has any.
 
-def _shingles(texts: DataFrame, key: str, shingle_words: int) -> DataFrame:
-    """``key, size, words, at``: one row per shingle; texts without words have none."""
-    split = texts.select(key, _words("text").alias("words")).filter(F.size("words") > 0)
-    size = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
-    return split.select(key, "words", size.alias("size"), F.explode(F.sequence(F.lit(0), size - 1)).alias("at"))
+    An entry is an id with a hash of its text, so texts that share an id stay apart.
+    Entries compare as equal where both ids are null.
+    """
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+    return texts.select(F.struct(F.col(key).alias("id"), F.xxhash64("text").alias("version")).alias("entry"), words.alias("words")).filter(F.size("words") > 0)
 
 
-def _parts(shingle_words: int):
-    """The shingle's words; those past the end of a short text are null."""
-    return [F.get("words", F.col("at") + i) for i in range(shingle_words)]
+def _shingles(worded: DataFrame, width: int) -> DataFrame:
+    """``entry, size, hash, shingle``: one row for each run of ``width`` words, ``size`` in all."""
+    size = F.size("words") - width + 1
+    parts = [F.get("words", F.col("at") + i) for i in range(width)]
+    return (worded.filter(size > 0).select("entry", "words", size.alias("size"), F.explode(F.sequence(F.lit(0), size - 1)).alias("at"))
+            .select("entry", "size", F.xxhash64(*parts).alias("hash"), F.concat_ws(" ", *parts).alias("shingle")))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, containment: float = 0.8) -> DataFrame:
@@ -43,33 +46,40 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
 
     ``docs(doc_id, text)`` is searched for ``benchmark(item_id, text)``; a pair is
     returned when at least ``containment`` of the item's distinct shingles occur in the
-    document. Case and punctuation do not matter. A text shorter than a shingle is one
-    shingle of its own and only equals a text of the same words. Null and empty texts
-    match nothing; rows that share a ``doc_id`` count as one document, rows that share an
-    ``item_id`` as one item. Other columns are ignored.
+    document. Case and punctuation do not matter. An item shorter than a shingle is one
+    shingle of its own length, and found in every document that holds these words in a
+    row. Null and empty texts match nothing. Each text is judged by itself: rows that
+    share an id, null included, give one result for a pair of ids, that of the highest
+    containment. Other columns are ignored.
     """
-    parts = _parts(shingle_words)
-    items = materialize(_shingles(benchmark, "item_id", shingle_words)
-                        .select("item_id", F.xxhash64(*parts).alias("hash"), F.concat_ws(" ", *parts).alias("shingle"))
-                        .distinct(), "benchmark")
+    items = materialize(_worded(benchmark, "item_id").distinct(), "benchmark-words")
+    # At most one width for each length up to that of a shingle.
+    widths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(shingle_words))).distinct().collect()) or [shingle_words]
+    width = F.least(F.size("words"), F.lit(shingle_words))
+    items = materialize(reduce(DataFrame.unionByName, [_shingles(items.filter(width == w), w).select("entry", "hash", "shingle") for w in widths])
+                        .distinct().withColumnRenamed("entry", "item"), "benchmark")
     # Written, so that Spark knows its size and can split an item that very many documents hold.
-    sizes = materialize(items.groupBy("item_id").agg(F.count("*").alias("item_size")), "item-sizes")
-    smallest = Window.partitionBy("item_id").orderBy("hash")
+    sizes = materialize(items.groupBy("item").agg(F.count("*").alias("item_size")), "item-sizes")
+    smallest = Window.partitionBy("item").orderBy("hash")
     size_class = F.floor(F.log2("item_size"))
     sketch = (items.withColumn("place", F.row_number().over(smallest)).filter(F.col("place") <= MINIMA)
-              .join(sizes, "item_id")
-              .select("hash", "item_id", F.ceil(F.pow(F.lit(2), size_class) * containment).alias("least_size"),
+              .join(sizes, "item")
+              .select("hash", "item", F.ceil(F.pow(F.lit(2), size_class) * containment).alias("least_size"),
                       F.least(F.lit(ENOUGH), F.ceil(F.least("item_size", F.lit(MINIMA)) * containment)).alias("enough")))
     sketch = materialize(sketch, "sketch")
-    hits = (_shingles(docs, "doc_id", shingle_words).select("doc_id", "size", F.xxhash64(*parts).alias("hash"))
-            .join(sketch, "hash").filter("size >= least_size"))
-    candidates = materialize(hits.groupBy("doc_id", "item_id").agg(F.count_distinct("hash").alias("n"), F.first("enough").alias("enough"))
-                             .filter("n >= enough").select("doc_id", "item_id"), "candidates")
-    texts = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    shared = (_shingles(texts, "doc_id", shingle_words).select("doc_id", F.concat_ws(" ", *parts).alias("shingle"))
-              .join(items.select("item_id", "shingle"), "shingle")
-              .groupBy("doc_id", "item_id").agg(F.count_distinct("shingle").alias("shared")))
-    return (shared.join(candidates, ["doc_id", "item_id"]).join(sizes, "item_id")
-            .withColumn("containment", F.col("shared") / F.col("item_size"))
-            .filter(F.col("containment") >= containment)
-            .select("doc_id", "item_id", "shared", "item_size", "containment"))
+
+    def shingles(worded: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, [_shingles(worded, w) for w in widths])
+
+    hits = shingles(_worded(docs, "doc_id")).select("entry", "size", "hash").join(sketch, "hash").filter("size >= least_size")
+    candidates = materialize(hits.groupBy("entry", "item").agg(F.count_distinct("hash").alias("n"), F.first("enough").alias("enough"))
+                             .filter("n >= enough").select("entry", "item"), "candidates")
+    # Only the shingles of a document's own candidates are looked up in it, so a frequent shingle meets no other items.
+    wanted = materialize(candidates.join(items.select("item", "shingle"), "item"), "wanted-shingles")
+    texts = _worded(docs, "doc_id").join(candidates.select("entry").distinct(), "entry", "left_semi")
+    shared = (wanted.join(shingles(texts).select("entry", "shingle").distinct(), ["entry", "shingle"])
+              .groupBy("entry", "item").agg(F.count("*").alias("shared")))
+    found = shared.join(sizes, "item").withColumn("containment", F.col("shared") / F.col("item_size")).filter(F.col("containment") >= containment)
+    return (found.groupBy(F.col("entry.id").alias("doc_id"), F.col("item.id").alias("item_id"))
+            .agg(F.max(F.struct("containment", "shared", "item_size")).alias("best"))
+            .select("doc_id", "item_id", "best.shared", "best.item_size", "best.containment"))

@@ -64,15 +64,24 @@ def test_languages_of_held_out_texts(spark):
 def test_leaks_by_exact_containment(spark):
     rng = random.Random(2)
     say = lambda n: ["".join(rng.choices("abcdefgh", k=4)) for _ in range(n)]
-    items = {i: say(n) for i, n in enumerate((5, 6, 9, 20, 40, 80, 300))} | {7: ["only", "three", "words"]}
-    rows = {i: say(50) + [w.upper() + "," for w in item] + say(2000) for i, item in items.items()}
-    rows |= {20: say(50) + items[5][:55] + say(10), 21: say(30) + items[5][:75], 22: say(900), 23: items[7]}
-    shingles = lambda w: {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))}
-    plain = {d: [w.lower().strip(",") for w in text] for d, text in rows.items()}
-    want = {(d, i) for d, text in plain.items() for i, item in items.items() if len(shingles(text) & shingles(item)) >= 0.8 * len(shingles(item))}
-    docs = spark.createDataFrame([(d, " ".join(t), 1) for d, t in rows.items()] + [(50, None, 1), (51, "", 1)], "doc_id long, text string, hash int")
-    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] + [(60, None), (61, "")], "item_id long, text string")
-    assert {(r["doc_id"], r["item_id"]) for r in contaminated(docs, tests).collect()} == want >= {(0, 0), (6, 6), (21, 5), (23, 7)}
+    items = {i: say(n) for i, n in enumerate((5, 6, 9, 20, 40, 80, 300))} | {7: ["only", "three", "words"], 8: ["two", "words"], None: say(30)}
+    rows = [(i, say(50) + [w.upper() + "," for w in item] + say(2000)) for i, item in items.items()]
+    rows += [(20, say(50) + items[5][:55] + say(10)), (21, say(30) + items[5][:75]), (22, say(900)), (23, items[7]), (24, ["two", "other", "words"])]
+    # Ids that repeat: an item cut in halves over two texts is in neither, and a repeated row changes nothing.
+    rows += [(30, say(9) + items[4][:20]), (30, items[4][20:] + say(9)), (31, say(5) + items[3]), (31, say(40)), (21, rows[-4][1]), (None, say(70) + items[6])]
+    shingles = lambda w, n: {tuple(w[i:i + n]) for i in range(len(w) - n + 1)}
+
+    def holds(text, item):
+        n = min(5, len(item))
+        return len(shingles([w.lower().strip(",") for w in text], n) & shingles(item, n)) >= 0.8 * len(shingles(item, n))
+
+    want = {(d, i) for d, text in rows for i, item in items.items() if holds(text, item)}
+    docs = spark.createDataFrame([(d, " ".join(t), 1, "x") for d, t in rows] + [(50, None, 1, "x"), (51, "", 1, "x")],
+                                 "doc_id long, text string, hash int, item string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in [*items.items(), (4, items[4])]] + [(60, None), (61, "")], "item_id long, text string")
+    found = [(r["doc_id"], r["item_id"]) for r in contaminated(docs, tests).collect()]
+    assert len(found) == len(set(found)) and set(found) == want
+    assert want >= {(0, 0), (6, 6), (21, 5), (23, 7), (8, 8), (31, 3), (None, None), (None, 6)} and not want & {(30, 4), (24, 8)}
     assert contaminated(docs.limit(0), tests).count() == contaminated(docs, tests.limit(0)).count() == 0
 
 
