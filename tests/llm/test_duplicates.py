@@ -107,6 +107,46 @@ def test_short_runs_of_lines_go_whole(spark):
     assert {r["doc_id"]: (r["text"], r["lines_removed"]) for r in remove_repeated_lines(docs(spark, rows)).collect()} == want
 
 
+def plain_line_removal(rows):
+    """The texts without repeated pairs of lines, by looking at every pair of every text."""
+    pairs, first = {}, {}
+    for doc_id, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0])):
+        lines = text.split("\n")
+        filled = [i for i, x in enumerate(lines) if x.strip()]
+        pairs[doc_id, text] = [(a, b, tuple(lines[a:b + 1])) for a, b in zip(filled, filled[1:])]
+        for a, _, pair in pairs[doc_id, text]:
+            first.setdefault(pair, []).append((doc_id, text, a))
+    want = {}
+    for (doc_id, text), found in pairs.items():
+        gone, stay = set(), set()
+        for a, b, pair in found:
+            place, (d, t, start) = (doc_id, text, a), first[pair][0]
+            if len(first[pair]) > 1 and place == first[pair][0]:
+                stay |= set(range(a, b + 1))
+            elif place != first[pair][0] and not ((d, t) == (doc_id, text) and a <= start + b - a):
+                gone |= set(range(a, b + 1))
+        want[doc_id, text] = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone - stay)
+    return want
+
+
+def test_lines_that_stood_together_still_do(spark):
+    rng = random.Random(9)
+    runs = [[rng.choice("abcdefghijklmnopqrstuvwxyz") * 3 for _ in range(rng.randrange(2, 12))] for _ in range(12)]
+    rows = [(1, "a b"), (2, "a b c"), (3, "b c"), (None, "k l m"), (4, "k l m n")]
+    rows = [(i, "\n".join(t.split())) for i, t in rows]
+    for i in range(10, 80):
+        lines = [x for _ in range(3) for x in [*rng.choice(runs), *[rng.choice(["", " ", "xy", f"own {i}"]) for _ in range(rng.randrange(3))]]]
+        rows.append((i, "\n".join(lines)))
+    rows += [(90, rows[20][1]), (91, rows[20][1]), (20, rows[15][1]), rows[30], (92, "\n\n")]
+    want = plain_line_removal(rows)
+    got = remove_repeated_lines(docs(spark, rows)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in got) == sorted((str(i), want[i, t]) for i, t in rows)
+    pairs = lambda texts: {p for t in texts for lines in [[x for x in t.split("\n") if x.strip()]] for p in zip(lines, lines[1:])}
+    left = pairs(r["text"] for r in got)
+    assert {("a", "b"), ("b", "c"), ("k", "l"), ("l", "m")} <= left and all(p in left for run in runs for p in zip(run, run[1:]) if p in pairs(t for _, t in rows))
+    assert sum(len(r["text"]) for r in got) < 0.5 * sum(len(t) for _, t in rows)
+
+
 def test_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(3)
     passage = words(rng, 60)
