@@ -32,16 +32,17 @@ def _chunks(docs: DataFrame) -> DataFrame:
     """
     lined = (docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("lines"))
              .select("doc_id", "version", F.transform("lines", lambda x: F.xxhash64(x)).alias("all"),
-                     F.filter(F.transform("lines", lambda x, i: F.when(x.rlike(r"\S"), i + 1)), lambda i: i.isNotNull()).alias("at"))
-             .filter(F.size("at") > 0))
+                     F.filter(F.transform("lines", lambda x, i: F.when(x.rlike(r"\S"), i + 1)), lambda i: i.isNotNull()).alias("at")))
     line = lambda k: F.get("all", F.get("at", k) - 1)
-    first = F.filter(F.sequence(F.lit(0), F.size("at") - 1), lambda k: (k == 0) | (F.pmod(F.xxhash64(line(k - 1), line(k)), F.lit(CHUNK_LINES)) == 0))
-    cut = lined.withColumn("first", first).select("*", F.posexplode("first").alias("i", "k"))
-    cut = cut.withColumn("next", F.coalesce(F.get("first", F.col("i") + 1), F.size("at")))
-    cut = cut.select("doc_id", "version", "all", F.slice("at", F.col("k") + 1, F.col("next") - F.col("k")).alias("filled"), F.get("at", "next").alias("following"))
-    start, stop = F.get("filled", F.lit(0)), F.element_at("filled", -1)
+    ends = F.transform("at", lambda x, k: F.when((k == F.size("at") - 1) | (F.pmod(F.xxhash64(line(k), line(k + 1)), F.lit(CHUNK_LINES)) == 0), k + 1))
+    # An inner explode would filter by its array first, and compute that anew for each line.
+    cut = (lined.withColumn("ends", F.filter(ends, lambda k: k.isNotNull()))
+           .select("doc_id", "version", "all", "at", "ends", F.posexplode_outer("ends").alias("i", "next")).filter("next is not null")
+           .withColumn("k", F.when(F.col("i") == 0, 0).otherwise(F.get("ends", F.col("i") - 1))))
+    start, stop, following = F.get("at", "k"), F.get("at", F.col("next") - 1), F.get("at", "next")
     return cut.select("doc_id", "version", start.alias("start"), (stop - start + 1).alias("n"), F.xxhash64(F.slice("all", start, stop - start + 1)).alias("hash"),
-                      "filled", "following", F.slice("all", start, F.coalesce("following", stop) - start + 1).alias("hashes"))
+                      F.slice("at", F.col("k") + 1, F.col("next") - F.col("k")).alias("filled"), following.alias("following"),
+                      F.slice("all", start, F.coalesce(following, stop) - start + 1).alias("hashes"))
 
 
 def _pairs(chunks: DataFrame) -> DataFrame:
