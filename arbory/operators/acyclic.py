@@ -41,6 +41,17 @@ def cyclic_core(kept: DataFrame) -> DataFrame:
     return edges
 
 
+def core_edits(kept: DataFrame) -> DataFrame:
+    """``seq, child_id, parent_id``: the edits of all nodes that could ever be on a cycle. They have the same cycles as the whole log."""
+    core = cyclic_core(kept)
+    inner = core.select(F.col("child_id").alias("c"), F.col("parent_id").alias("p"))
+    # An edge outside the core never leads back, so it ends a chain like the root does.
+    edits = (kept.join(inner.select(F.col("c").alias("moved")).distinct(), F.col("child_id") == F.col("moved"), "left_semi")
+             .join(inner, (F.col("child_id") == F.col("c")) & (F.col("parent_id") == F.col("p")), "left")
+             .select("seq", "child_id", F.coalesce("p", F.lit(ROOT)).alias("parent_id")))
+    return materialize(edits, "core-edits")
+
+
 def _still_refused(refused: DataFrame, versions: DataFrame) -> DataFrame:
     """The refused edits whose new parent stood below the child just before them."""
     held = (F.col("t_from") < F.col("seq")) & (F.col("t_to").isNull() | (F.col("t_to") >= F.col("seq")))
@@ -58,13 +69,7 @@ def cycle_closing_edits(kept: DataFrame) -> DataFrame:
     that makes a node its own parent is never refused.
     """
     columns = ["seq", "child_id", "parent_id"]
-    core = cyclic_core(kept)
-    inner = core.select(F.col("child_id").alias("c"), F.col("parent_id").alias("p"))
-    # An edge outside the core never leads back, so it ends a chain like the root does.
-    edits = (kept.join(inner.select(F.col("c").alias("moved")).distinct(), F.col("child_id") == F.col("moved"), "left_semi")
-             .join(inner, (F.col("child_id") == F.col("c")) & (F.col("parent_id") == F.col("p")), "left")
-             .select("seq", "child_id", F.coalesce("p", F.lit(ROOT)).alias("parent_id")))
-    edits = materialize(edits, "core-edits")
+    edits = core_edits(kept)
     refused = edits.limit(0)
     # Each pass settles at least one more edit.
     for _ in range(edits.count() + 1):

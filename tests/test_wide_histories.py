@@ -1,7 +1,10 @@
 """Histories that take little room: sets kept per range of the log, and versions of only the nodes that a question needs."""
 
+from arbory.operators.acyclic import core_edits
 from arbory.operators.children import child_set_history, child_set_ranges
 
+EDGES = "seq bigint, child_id string, parent_id string"
+
 
 def test_child_sets_are_stored_once_per_range(spark):
     rows = [(s, "p", f"c{s * 7 % 40:02}", s % 3 != 0) for s in range(1, 400)]
@@ -14,3 +17,8 @@ def test_child_sets_are_stored_once_per_range(spark):
         members = members | {child} if is_add else members - {child}
         wanted.append((seq, child, is_add, sorted(members)))
     assert sorted(tuple(r) for r in child_set_history(events, "p").collect()) == wanted
+
+
+def test_only_edits_of_possible_cycles_are_resolved(spark):
+    kept = spark.createDataFrame([(1, "a", "b"), (2, "b", "a"), (3, "b", "top"), (4, "leaf", "a")], EDGES)
+    assert sorted(tuple(r) for r in core_edits(kept).collect()) == [(1, "a", "b"), (2, "b", "a"), (3, "b", "__root__")]
