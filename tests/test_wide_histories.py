@@ -2,6 +2,7 @@
 
 from arbory.operators.acyclic import core_edits
 from arbory.operators.children import child_set_history, child_set_ranges
+from arbory.operators.versions import intervals_above, node_intervals
 
 EDGES = "seq bigint, child_id string, parent_id string"
 
@@ -19,6 +20,12 @@ def test_child_sets_are_stored_once_per_range(spark):
     assert sorted(tuple(r) for r in child_set_history(events, "p").collect()) == wanted
 
 
+def test_only_nodes_above_are_needed_for_one_history(spark):
+    kept = spark.createDataFrame([(1, "a", "__root__"), (2, "b", "a"), (3, "c", "b"), (4, "b", "x"), (5, "d", "b")], EDGES)
+    found = intervals_above(node_intervals(kept), "b").collect()
+    assert sorted((r.id, r.t_from, r.t_to) for r in found) == [("a", 1, None), ("b", 2, 4), ("b", 4, None), ("x", 4, None)]
+
+
 def test_only_edits_of_possible_cycles_are_resolved(spark):
     kept = spark.createDataFrame([(1, "a", "b"), (2, "b", "a"), (3, "b", "top"), (4, "leaf", "a")], EDGES)
     assert sorted(tuple(r) for r in core_edits(kept).collect()) == [(1, "a", "b"), (2, "b", "a"), (3, "b", "__root__")]
