@@ -225,10 +225,20 @@ def distinct_members(lineage: DataFrame, members: DataFrame) -> DataFrame:
     """``id, n``: how many distinct members each node has, its own and those of all nodes below it.
 
     ``lineage``: ``id, lineage``; ``members``: ``id, member``, repeats allowed. Members of unknown ids and null members count
-    for nobody, those of a node on or below a cycle for it alone. Repeats are dropped before members meet the paths.
+    for nobody, those of a node on or below a cycle for it alone.
+
+    In the order of their routes from the top, a member's nodes below any one node are neighbours. So each adds one to all
+    above it, less one where its route runs along that of the neighbour before. These are summed per node before they go up
+    the paths, so pairs of members and ancestors are never made. A member has at most one row per node.
     """
     own = members.dropna().distinct().withColumnRenamed("id", "m_id")
     up = F.array_append(F.coalesce("lineage", F.array().cast("array<string>")), F.col("id"))
-    reached = (own.join(lineage, F.col("m_id") == F.col("id")).select("member", F.explode(up).alias("of"))
-               .filter(F.col("of") != F.lit(UNDEFINED)).distinct().groupBy("of").agg(F.count(F.lit(1)).alias("n")))
-    return lineage.join(reached, F.col("id") == F.col("of"), "left").select("id", F.coalesce("n", F.lit(0)).alias("n"))
+    before = F.lag("route").over(Window.partitionBy("member").orderBy("route"))
+    routes = (own.join(lineage, F.col("m_id") == F.col("id")).select("member", up.alias("route"))
+              .withColumn("shared", F.array_intersect("route", before)))
+    last = lambda route: F.try_element_at(route, F.lit(-1))
+    steps = F.array(F.struct(last("route").alias("at"), F.lit(1).alias("by")), F.struct(last("shared").alias("at"), F.lit(-1).alias("by")))
+    per_node = routes.select(F.inline(steps)).filter(F.col("at").isNotNull()).groupBy("at").agg(F.sum("by").alias("by"))
+    reached = (lineage.join(per_node, F.col("id") == F.col("at")).select(F.explode(up).alias("of"), "by")
+               .groupBy("of").agg(F.sum("by").alias("n")))
+    return lineage.join(reached, F.col("id") == F.col("of"), "left").select("id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

@@ -2,6 +2,7 @@
 tables."""
 
 import os
+import re
 import unicodedata
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from arbory.functions.text import WHITE_SPACE
+from arbory.operators.analysis import distinct_members
 from arbory.plans import hierarchy, history
 from tests import model
 
@@ -139,3 +141,11 @@ def test_merge_edge_batch(spark, odd_dir, records):
             if before.get(c) != (p, s)}
     got = {r.child_id: (r.parent_id, r.seq, r.action) for r in history.merge_edge_batch(spark, odd_dir, bound).collect()}
     assert got == want
+
+
+def test_distinct_members_without_pairs_of_members_and_ancestors(spark):
+    paths = [("a", []), ("b", ["a"]), ("c", ["a", "b"]), ("d", ["a"]), ("g", ["__undef__"]), ("h", ["__undef__", "g"]), ("x", None), ("none", [])]
+    bought = [("c", 1), ("c", 1), ("b", 1), ("d", 1), ("d", 2), ("h", 2), ("g", 3), ("x", 3), ("c", None), ("unknown", 4)]
+    found = distinct_members(spark.createDataFrame(paths, "id string, lineage array<string>"), spark.createDataFrame(bought, "id string, member long"))
+    assert {r["id"]: r["n"] for r in found.collect()} == {"a": 2, "b": 1, "c": 1, "d": 2, "g": 2, "h": 1, "x": 1, "none": 0}
+    assert not re.search(r"Aggregate \[member#\d+L?, of#\d+", found._jdf.queryExecution().optimizedPlan().toString())
