@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from arbory.operators import incremental, lineage
 from arbory.plans import hierarchy, history
 from tests import model
 
@@ -153,6 +154,20 @@ def test_as_of_diff_and_incremental(spark, odd_dir, records):
     assert got == changed
 
 
+@pytest.mark.parametrize("most_broadcast", [0, incremental.BROADCAST_IDS])
+def test_childless_nodes_of_a_large_hierarchy_are_resolved_last(spark, odd_dir, records, expected_lineage, monkeypatch, most_broadcast):
+    monkeypatch.setattr(lineage, "LARGE_HIERARCHY", 10)
+    monkeypatch.setattr(incremental, "BROADCAST_IDS", most_broadcast)
+    by_doubling, resolve = [], lineage._resolve_by_doubling
+    monkeypatch.setattr(lineage, "_resolve_by_doubling", lambda nodes, n, known: by_doubling.append(n) or resolve(nodes, n, known))
+    seqs = sorted(s for s, _, _ in records)
+    bound = seqs[len(seqs) * 3 // 4]
+    before = model.lineage(model.kept({r for r in records if r[0] <= bound}))
+    got = {r.id: (r.new_lineage, r.new_status) for r in history.lineage_diff(spark, odd_dir, bound).collect()}
+    assert got == {k: v for k, v in expected_lineage.items() if before.get(k) != v}
+    assert by_doubling[0] < len(before) / 2
+
+
 def test_changelog_batches_end_in_full_build(spark, odd_dir, records):
     seqs = sorted(s for s, _, _ in records)
     bounds = [seqs[len(seqs) * i // 4] for i in (1, 2, 3)]
