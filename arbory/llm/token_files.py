@@ -29,10 +29,11 @@ FILE_COLUMNS = "shard int, first long, doc_ids array<long>, sizes array<long>, i
 FILE_FIELDS = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.binary())])
 #: A run ends with the document that brings it to this many ids.
 RUN_IDS = 1 << 22
-#: Characters that are split into words at once.
-CHARS_AT_ONCE = 1 << 19
+#: Documents and characters that are split into words at once.
+ROWS_AT_ONCE = 256
+CHARS_AT_ONCE = 1 << 18
 #: Words whose ids each worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 # White space that can't be cut word by word: more than one blank in a row, or any kind but blank and line feed.
 UNEVEN = re.compile(r"  |[^\S \n]")
@@ -98,10 +99,12 @@ def _encoder(path: str) -> WordEncoder:
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
     """Ids and texts of a few documents at a time; a null text is an empty one."""
-    for b in batches:
-        doc_ids = b.column("doc_id").to_pylist()
-        for first, texts in portions(b.column("text").to_pylist(), CHARS_AT_ONCE):
-            yield doc_ids[first:first + len(texts)], texts
+    for whole in batches:
+        # A batch may hold many texts, so they become Python strings bit by bit.
+        for b in (whole.slice(i, ROWS_AT_ONCE) for i in range(0, whole.num_rows, ROWS_AT_ONCE)):
+            doc_ids = b.column("doc_id").to_pylist()
+            for first, texts in portions(b.column("text").to_pylist(), CHARS_AT_ONCE):
+                yield doc_ids[first:first + len(texts)], texts
 
 
 def _run_of_documents(shard: int, first: int, doc_ids: list[int | None], coded: list[bytes]) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -18,7 +19,7 @@ from arbory.llm.secret_scan import samples_from, scan, train_ratio
 from arbory.llm.simhash import simhash_groups
 from arbory.llm.spelling import near_pairs, variants
 from arbory.llm.token_alignment import align, aligned_blocks, document_links, pair_counts
-from arbory.llm.token_files import read_token_files, write_token_files
+from arbory.llm.token_files import ROWS_AT_ONCE, _portions, read_token_files, write_token_files
 from arbory.llm.vector_groups import vector_groups
 from arbory.session import materialize
 
@@ -171,3 +172,11 @@ def test_large_ids_beside_a_null_one(spark, scratch):
                vector_groups(table.withColumnRenamed("doc_id", "vec_id")), scan(table, train_ratio(samples_from(table)))]
     for result in results:
         assert {r[0] for r in result.collect()} == set(ids), result.columns
+
+
+def test_texts_of_a_large_batch_are_taken_bit_by_bit():
+    n = 3 * ROWS_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": [f"text {i}" for i in range(n)]})
+    taken = list(_portions([batch]))
+    assert max(len(texts) for _, texts in taken) <= ROWS_AT_ONCE
+    assert [(i, t) for ids, texts in taken for i, t in zip(ids, texts, strict=True)] == [(i, f"text {i}") for i in range(n)]
